@@ -22,28 +22,33 @@ def _fold(df: DataFrame, keys, order_by, values: dict[str, str]) -> DataFrame:
     agg = df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_l"))
     return agg.select(
         *keys,
-        *[
-            F.transform("_l", lambda x, i=i: x[f"_v{i}"]).alias(name)
-            for i, name in enumerate(values)
-        ],
+        *[F.transform("_l", _field(f"_v{i}")).alias(name) for i, name in enumerate(values)],
     )
 
 
+def _field(name: str):
+    """A one-argument lambda picking struct field ``name`` (for ``transform``)."""
+    return lambda x: x[name]
+
+
 def collect_status_history(
     changes: DataFrame,
     order_by: Sequence[str] = ("__EVENT_TS", "seq"),
     keep_nulls: bool = True,
     cluster_by_order: bool = True,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per (order_id, created_at text, customer_id): parallel status/time lists.
 
     ``order_status_id_list`` and ``updated_at_list`` (``yyyy-MM-dd HH:mm:ss``)
     are ordered by ``order_by``; NULL times stay as NULL entries unless
-    ``keep_nulls`` is false. With ``cluster_by_order`` the rows are hash
-    partitioned on ``order_id`` first: that partitioning satisfies the
-    three-column grouping and a later join on ``order_id``, saving a shuffle.
+    ``keep_nulls`` is false. ``by`` adds grouping columns (such as a load
+    day). With ``cluster_by_order`` the rows are hash partitioned on
+    ``order_id`` first: that partitioning satisfies the grouping and a later
+    join on ``order_id`` alone, saving a shuffle.
     """
     rows = changes.select(
+        *by,
         "order_id",
         format_epoch_millis("created_at").alias("created_at"),
         "customer_id",
@@ -51,11 +56,11 @@ def collect_status_history(
         format_epoch_millis("updated_at").alias("updated_at"),
         *order_by,
     )
-    if cluster_by_order:
+    if cluster_by_order and not by:
         rows = rows.repartition("order_id")
     out = _fold(
         rows,
-        ["order_id", "created_at", "customer_id"],
+        [*by, "order_id", "created_at", "customer_id"],
         order_by,
         {"order_status_id_list": "status_id", "updated_at_list": "updated_at"},
     )
@@ -67,15 +72,18 @@ def collect_status_history(
 
 
 def collect_order_items(
-    items: DataFrame, order_by: Sequence[str] = ("order_item_id", "seq")
+    items: DataFrame,
+    order_by: Sequence[str] = ("order_item_id", "seq"),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per order_id: parallel item id, product id and quantity lists.
 
     Repeated inserts and updates each add an entry, in ``order_by`` order.
+    ``by`` adds grouping columns (such as a load day).
     """
     return _fold(
         items,
-        ["order_id"],
+        [*by, "order_id"],
         order_by,
         {
             "order_item_id_list": "order_item_id",
@@ -85,18 +93,23 @@ def collect_order_items(
     )
 
 
-def join_history_items(history: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
-    """Equi-join folded statuses and folded items on ``order_id``.
+def join_history_items(
+    history: DataFrame, items: DataFrame, how: str = "inner", by: Sequence[str] = ()
+) -> DataFrame:
+    """Equi-join folded statuses and folded items on ``order_id`` (and ``by``).
 
-    Both sides hold one row per order (per day and customer on the left), so
-    the join cannot fan out; ``how="left"`` keeps orders without items.
+    The right side holds one row per order, so the join cannot fan out;
+    ``how="left"`` keeps orders without items.
     """
-    return history.join(items, "order_id", how)
+    return history.join(items, [*by, "order_id"], how)
 
 
-def cast_history_columns(df: DataFrame, time_format: str = DATETIME_FORMAT) -> DataFrame:
+def cast_history_columns(
+    df: DataFrame, time_format: str = DATETIME_FORMAT, by: Sequence[str] = ()
+) -> DataFrame:
     """Warehouse types: status ids as text, quantities as longs, time parsed."""
     return df.select(
+        *by,
         "order_id",
         F.to_timestamp("created_at", time_format).alias("created_at"),
         "customer_id",

@@ -84,11 +84,13 @@ def archive_to_lake(
 ) -> str:
     """Write rows into their topic's local-day folders (batch archive).
 
-    Rows are clustered by day before the write so each task writes few
-    files per day folder. Returns the topic folder.
+    Rows are not shuffled by day: a busy day would then land in one task.
+    Each task writes its own rows into the day folders they belong to (the
+    writer sorts a task's rows by partition first), and ``max_records_per_file``
+    bounds file size. Returns the topic folder.
     """
     path = topic_path(root, topic)
-    out = with_day_partitions(df, time_col, tz).repartition(*PARTITION_COLUMNS)
+    out = with_day_partitions(df, time_col, tz)
     w = out.write.mode(mode).partitionBy(*PARTITION_COLUMNS)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
