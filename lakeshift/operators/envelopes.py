@@ -84,16 +84,17 @@ def frame_body(value: str | Column = "value", strict: bool = True) -> Column:
 
 
 def with_header(records: DataFrame, strict: bool = True) -> DataFrame:
-    """Add ``schema_id`` and ``_env`` (the envelope with rows as raw JSON)."""
-    body = frame_body("value", strict)
-    return records.withColumn("schema_id", frame_schema_id("value")).withColumn(
-        "_env", F.from_json(body, HEADER_SCHEMA)
-    )
-
+    """Add ``schema_id`` and ``_env`` (the envelope with rows as raw JSON).
 
-def envelope_op(records: DataFrame) -> Column:
-    """The ``op`` field of each record's envelope (NULL for tombstones)."""
-    return F.get_json_object(frame_body("value"), "$.op")
+    With ``strict``, a value whose first byte is not 0 raises.
+    """
+    value = F.col("value")
+    out = records
+    if strict:
+        out = out.where(_valid_frame(value, frame_schema_id(value), None))
+    return out.withColumn("schema_id", frame_schema_id(value)).withColumn(
+        "_env", F.from_json(frame_body(value, strict=False), HEADER_SCHEMA)
+    )
 
 
 # ---------------------------------------------------------------- registry
@@ -184,7 +185,10 @@ def subject_for(topic: str) -> str:
 # ---------------------------------------------------------------- decoding
 
 def decode_envelopes(
-    records: DataFrame, versions: Sequence[ValueSchema], strict: bool = True
+    records: DataFrame,
+    versions: Sequence[ValueSchema],
+    strict: bool = True,
+    topics: Sequence[str] | None = None,
 ) -> DataFrame:
     """Typed envelopes of one subject's records, read as its newest version.
 
@@ -193,10 +197,16 @@ def decode_envelopes(
     ids and bad frames raise. Adds ``schema_id``, ``op``, ``ts_ms``,
     ``source`` and the row structs ``before`` and ``after`` to the record's
     columns. Tombstones keep NULL envelope fields.
+
+    ``topics`` scopes the checks: records of other topics decode to NULL and
+    never raise. The optimizer may evaluate these expressions before a topic
+    filter written upstream, so the scope must be part of the expression.
     """
     newest = check_evolution(versions)
-    body = frame_body("value", strict)
-    sid = frame_schema_id("value")
+    in_scope = F.lit(True) if topics is None else F.col("topic").isin(list(topics))
+    value = F.when(in_scope, F.col("value"))
+    body = frame_body(value, strict=False)
+    sid = frame_schema_id(value)
 
     def envelope(row: StructType) -> StructType:
         return StructType([
@@ -219,23 +229,19 @@ def decode_envelopes(
     parsed = None
     for v in versions:
         env = F.from_json(body, envelope(v.row))
-        value = F.struct(
+        decoded = F.struct(
             project(env, v.row, "before").alias("before"),
             project(env, v.row, "after").alias("after"),
             env["source"].alias("source"),
             env["op"].alias("op"),
             env["ts_ms"].alias("ts_ms"),
         )
-        parsed = (F.when(sid == v.schema_id, value) if parsed is None
-                  else parsed.when(sid == v.schema_id, value))
-    known = [v.schema_id for v in versions]
+        parsed = (F.when(sid == v.schema_id, decoded) if parsed is None
+                  else parsed.when(sid == v.schema_id, decoded))
+    out = records.withColumn("schema_id", sid).withColumn("_env", parsed)
     if strict:
-        parsed = parsed.when(
-            F.col("value").isNotNull(),
-            F.raise_error(F.concat(F.lit("unknown schema id "), sid.cast("string"),
-                                   F.lit(f"; registered: {known}"))),
-        )
-    return records.withColumn("schema_id", sid).withColumn("_env", parsed).select(
+        out = out.where(_valid_frame(value, sid, [v.schema_id for v in versions]))
+    return out.select(
         *records.columns,
         "schema_id",
         F.col("_env.op").alias("op"),
@@ -246,6 +252,23 @@ def decode_envelopes(
     )
 
 
+def _valid_frame(value: Column, sid: Column, known: Sequence[int] | None) -> Column:
+    """A filter that is true for every acceptable record and raises otherwise.
+
+    The check is a separate predicate, outside the parsing expression, so
+    no branch of the parser ever evaluates an error for a record it skips.
+    ``known`` None accepts any schema id.
+    """
+    problem = F.when(value.isNotNull() & ~frame_magic_ok(value),
+                     F.lit("framed value does not start with byte 0"))
+    if known is not None:
+        problem = problem.when(
+            value.isNotNull() & ~F.coalesce(sid.isin(list(known)), F.lit(False)),
+            F.concat(F.lit("unknown schema id "), F.coalesce(sid.cast("string"), F.lit("?")),
+                     F.lit(f"; registered: {list(known)}")))
+    return F.coalesce(F.when(problem.isNotNull(), F.raise_error(problem)).cast("boolean"), F.lit(True))
+
+
 def row_fields(versions: Sequence[ValueSchema]) -> list[str]:
     """Field names of the newest row schema."""
     return [f.name for f in versions[-1].row.fields]
@@ -271,8 +294,10 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
 
 def drop_deletes(records: DataFrame) -> DataFrame:
     """Remove records whose envelope has op 'd'; tombstones and events stay."""
-    op = F.get_json_object(frame_body("value"), "$.op")
-    return records.where(~F.coalesce(op == "d", F.lit(False)))
+    value = F.col("value")
+    op = F.get_json_object(frame_body(value, strict=False), "$.op")
+    checked = records.where(_valid_frame(value, frame_schema_id(value), None))
+    return checked.where(~F.coalesce(op == "d", F.lit(False)))
 
 
 def filter_tables(records: DataFrame, include: str) -> DataFrame:
