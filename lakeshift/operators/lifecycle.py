@@ -77,6 +77,16 @@ def order_lifecycle(
     repeats. One shuffle: the grouped aggregate.
     """
     wide = pivot_milestones_millis(changes, keys, milestones)
+    return finish_lifecycle(wide, keys, milestones, transitions)
+
+
+def finish_lifecycle(
+    wide: DataFrame,
+    keys: Sequence[str] = ("order_id", "customer_id"),
+    milestones=MILESTONES,
+    transitions=TRANSITIONS,
+) -> DataFrame:
+    """Report columns from per-group milestone maxima in epoch milliseconds."""
     by_status = dict(milestones)
     durations = [
         (floor_div(by_status[b], 60000) - floor_div(by_status[a], 60000)).alias(name)
