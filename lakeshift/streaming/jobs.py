@@ -172,4 +172,3 @@ STREAM_TOPICS_BY_PATTERN_SQL = (
     "SELECT * FROM topic_records WHERE topic IN ('src_pg.public.users', 'src_pg.public.vendor')"
 )
 
-STREAM_LIFECYCLE_SQL = "see ORDER_LIFECYCLE_SQL"
