@@ -65,6 +65,11 @@ def conform_schema(spark: SparkSession, table_dir: str) -> DataFrame:
     return conform_legacy(spark, table_dir).rows
 
 
+def conform_schema_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Legacy order changes quarantined for NULL in a required column."""
+    return conform_legacy(spark, table_dir).rejects
+
+
 def assign_ids(spark: SparkSession, table_dir: str, start: int = 1) -> DataFrame:
     """Consecutive surrogate ids for customers ordered by creation time."""
     return tables.assign_ids(
@@ -136,6 +141,16 @@ SELECT order_id, customer_id, order_status, epoch_ms(created_at) AS created_at,
 FROM legacy_order_changes WHERE customer_id IS NOT NULL AND order_status IS NOT NULL
 """
 
+CONFORM_SCHEMA_REJECTS_SQL = """
+SELECT order_id, customer_id, order_status, epoch_ms(created_at) AS created_at,
+  epoch_ms(updated_at) AS updated_at
+FROM legacy_order_changes WHERE customer_id IS NULL OR order_status IS NULL
+"""
+
+LIVE_CUSTOMER_REJECTS_SQL = """
+SELECT * FROM customer_profiles WHERE gender IS NOT NULL AND TRY_CAST(gender AS TINYINT) IS NULL
+"""
+
 ASSIGN_IDS_SQL = """
 SELECT customer_id, row_number() OVER (ORDER BY created_at, customer_id) AS surrogate_id
 FROM customer_profiles
