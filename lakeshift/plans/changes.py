@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.functions import times
-from lakeshift.operators import cdc, envelopes, tables
+from lakeshift.operators import cdc, tables
 from lakeshift.session import read_table, run_dir, use_utc
 from lakeshift.sinks import lake as lake_sink
+from lakeshift.sinks.topics import publish_to_files
 from lakeshift.specs import LAKE_ZONE, ORDER_CHANGE_COLUMNS, ORDERS_TOPIC
 
 
@@ -124,13 +125,12 @@ def publish_changes(
 ) -> DataFrame:
     """Order changes encoded as keyed topic records, written to a record
     folder partitioned like the topic, and read back with their seq."""
-    records = envelopes.encode_changes(
-        order_changes(spark, table_dir), ["order_id"], topic, ORDER_CHANGE_COLUMNS, partitions
+    path = publish_to_files(
+        order_changes(spark, table_dir), ["order_id"], topic,
+        f"{run_dir(spark, 'publish_changes')}/records", partitions, ORDER_CHANGE_COLUMNS,
     )
-    path = f"{run_dir(spark, 'publish_changes')}/records"
-    records.select("seq", "key", "value", "topic", "partition").write.partitionBy(
-        "topic", "partition").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.parquet(path).withColumn(
+        "seq", F.get_json_object(F.col("value").cast("string"), "$.seq").cast("long"))
     return back.select("seq", "topic", "key", "value")
 
 
@@ -219,3 +219,12 @@ SELECT order_id, customer_id, order_status, CAST(created_at AS VARCHAR) AS creat
   epoch_ms(updated_at) AS updated_at
 FROM legacy_order_changes {_NOT_D}
 """
+
+PUBLISH_CHANGES_SQL = """
+SELECT seq, 'shop.shopdb.orders' AS topic,
+  encode(CAST(to_json({'order_id': order_id}) AS VARCHAR)) AS key,
+  encode(CAST(to_json({'order_id': order_id, 'customer_id': customer_id, 'status_id': status_id,
+    'created_at': created_at, 'updated_at': updated_at, '__op': __op, '__EVENT_TS': __EVENT_TS,
+    '__KAFKA_EVENT_TS': __KAFKA_EVENT_TS, 'seq': seq}) AS VARCHAR)) AS value
+FROM order_changes
+"""

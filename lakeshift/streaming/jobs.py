@@ -61,6 +61,7 @@ def stream_latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
     """The lifecycle report kept current while order changes stream in."""
     use_utc(spark)
+    live.use_rocksdb_state(spark)
     base = run_dir(spark, "stream_lifecycle")
     run_with_restart(lambda: live.stream_lifecycle(
         table_stream(spark, table_dir, "order_changes"), f"{base}/report", f"{base}/checkpoint"))
@@ -73,6 +74,7 @@ CHANGE_IDENTITY = ["order_id", "customer_id", "status_id", "created_at", "update
 
 def stream_resume(spark: SparkSession, table_dir: str) -> DataFrame:
     """Order changes with redeliveries removed across a stop and restart."""
+    live.use_rocksdb_state(spark)
     base = run_dir(spark, "stream_resume")
     run_with_restart(lambda: live.stream_deduplicated(
         table_stream(spark, table_dir, "order_changes"), CHANGE_IDENTITY, ["seq"],

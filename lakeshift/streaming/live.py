@@ -158,6 +158,8 @@ def stream_deduplicated(
     target: str,
     checkpoint: str,
     available_now: bool = True,
+    event_time: str | None = None,
+    within: str | None = None,
 ) -> StreamingQuery:
     """Remove redelivered changes across restarts.
 
@@ -165,7 +167,16 @@ def stream_deduplicated(
     with a streaming ``min_by`` on ``order_by``; the state lives in the
     checkpoint, so a redelivery after a restart is still recognised. Each
     batch logs the identities it changed.
+
+    That state grows with the number of distinct changes. With
+    ``event_time`` (a timestamp column) and ``within`` (such as
+    ``"3 days"``), ``dropDuplicatesWithinWatermark`` bounds it instead: a
+    redelivery later than ``within`` is no longer recognised, and the first
+    copy to arrive is kept rather than the lowest ``order_by``.
     """
+    if event_time and within:
+        deduped = sdf.withWatermark(event_time, within).dropDuplicatesWithinWatermark(list(identity))
+        return append_to_table(deduped, target, checkpoint, available_now)
     cols = sdf.columns
     agg = sdf.groupBy(*identity).agg(
         F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]),
@@ -175,6 +186,22 @@ def stream_deduplicated(
                             output_mode="update", available_now=available_now)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk,
+    checkpointed incrementally) unless the session chose a provider.
+
+    Per-order aggregation state grows with the number of orders; the
+    default in-memory provider would hold all of it on the heap.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def read_deduplicated(
     spark: SparkSession, target: str, identity: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
