@@ -75,3 +75,27 @@ def test_sequence_first_n(spark, small):
     firsts = cdc.sequence_changes(changes, first_n=2)
     assert firsts.groupBy("order_id").count().where("count > 2").count() == 0
     assert firsts.select("order_id").distinct().count() == changes.select("order_id").distinct().count()
+
+
+def test_hot_keys_number_like_a_window(spark, odd):
+    from pyspark.sql import Window
+
+    changes = read_table(spark, odd, "order_changes")
+    forced = cdc.sequence_changes(changes, hot_share=0.0, hot_min_rows=3)
+    w = Window.partitionBy("order_id").orderBy("__EVENT_TS", "seq")
+    plain = changes.withColumn("change_no", F.row_number().over(w).cast("long"))
+    key = ["order_id", "seq", "change_no"]
+    a = sorted(map(tuple, forced.select(*key).collect()))
+    b = sorted(map(tuple, plain.select(*key).collect()))
+    assert a == b
+
+
+def test_one_key_with_most_rows_is_split(spark):
+    rows = [(1, i, i) for i in range(3000)] + [(2, 0, 0), (2, 1, 1)]
+    df = spark.createDataFrame(rows, "order_id bigint, __EVENT_TS bigint, seq bigint").repartition(4)
+    out = cdc.sequence_changes(df, hot_share=0.1, hot_min_rows=10)
+    got = {(r.order_id, r.seq): r.change_no for r in out.collect()}
+    assert all(got[(1, i)] == i + 1 for i in range(3000))
+    assert got[(2, 0)] == 1 and got[(2, 1)] == 2
+    plan = cdc.number_split_keys(df, ["order_id"], ["__EVENT_TS", "seq"])._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan
