@@ -28,7 +28,6 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from lakeshift.specs import TOPIC_RECORD_COLUMNS
 
 _TYPES: dict[str, DataType] = {
     "long": LongType(),
@@ -392,6 +391,3 @@ def encode_changes(
     if num_partitions:
         out = out.withColumn("partition", F.pmod(F.xxhash64(*keys), F.lit(num_partitions)).cast("int"))
     return out
-
-
-RECORD_COLUMNS = TOPIC_RECORD_COLUMNS

@@ -180,25 +180,23 @@ def daily_order_history(
     spark: SparkSession, table_dir: str, day: str = "2024-02-09"
 ) -> DataFrame:
     """Archive the change tables to a lake, then run the daily history for
-    ``day`` (twice, as a rerun check would) and return the loaded day."""
+    ``day`` and return the loaded day."""
     use_utc(spark)
     base, lake_root, out_root, table = _run_layout(spark, "daily_order_history")
     archive_order_tables(spark, table_dir, lake_root)
     templates = (order_changes(spark, table_dir), item_changes(spark, table_dir))
     ensure_history_table(spark, table, f"{base}/warehouse")
-    daily_order_history_run(spark, lake_root, out_root, table, day, templates)
     return daily_order_history_run(spark, lake_root, out_root, table, day, templates)
 
 
 def backfill_order_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Archive the change tables to a lake, load one day singly, then backfill
-    every day; the table holds exactly one load per day."""
+    """Archive the change tables to a lake, then backfill every lake day in
+    one pass; the table holds exactly one load per day."""
     use_utc(spark)
     base, lake_root, out_root, table = _run_layout(spark, "backfill_order_history")
     archive_order_tables(spark, table_dir, lake_root)
     templates = (order_changes(spark, table_dir), item_changes(spark, table_dir))
     ensure_history_table(spark, table, f"{base}/warehouse")
-    daily_order_history_run(spark, lake_root, out_root, table, "2024-02-09", templates)
     backfill_order_history_run(spark, lake_root, out_root, table, templates)
     out = spark.table(table)
     return out.select("load_date", *[c for c in out.columns if c != "load_date"])

@@ -185,3 +185,16 @@ def test_encode_then_decode_round_trip(spark):
     back = rec.select(F.from_json(F.col("value").cast("string"), ORDER_CHANGES_SCHEMA).alias("r")).select("r.*")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     assert b'"updated_at":null' in rec.where("seq = 100").first()["value"]
+
+
+def test_decoding_runs_on_a_stream(spark, registry, tmp_path):
+    src = str(tmp_path / "records")
+    records_df(spark).write.parquet(src)
+    versions = envelopes.registry_schemas(registry, f"{TOPIC}-value")
+    stream = spark.readStream.schema(records_df(spark).schema).parquet(src)
+    rows = envelopes.unwrap_envelope(envelopes.decode_envelopes(stream, versions, topics=[TOPIC]), "rewrite")
+    q = (rows.select("offset", "__deleted").writeStream.format("memory").queryName("decoded_stream")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r["offset"], r["__deleted"]) for r in spark.sql("SELECT * FROM decoded_stream").collect())
+    assert got == [(0, "false"), (1, "false"), (2, "false"), (3, "true"), (5, "false")]
