@@ -25,6 +25,8 @@ from lakeshift.sinks import lake as lake_sink
 from lakeshift.sources import lake as lake_source
 from lakeshift.specs import (
     LAKE_ZONE,
+    ORDER_CHANGES_SCHEMA,
+    ORDER_ITEM_CHANGES_SCHEMA,
     ORDER_ITEMS_TOPIC,
     ORDERS_TOPIC,
     WAREHOUSE_HISTORY_SCHEMA,
@@ -90,8 +92,11 @@ def archive_order_tables(
     return lake_root
 
 
-def _lake_topic(spark, lake_root, topic, template: DataFrame) -> DataFrame:
-    return lake_source.scan_topic(spark, lake_root, topic, template.schema)
+ROW_SCHEMAS = (ORDER_CHANGES_SCHEMA, ORDER_ITEM_CHANGES_SCHEMA)
+
+
+def _lake_topic(spark, lake_root, topic, schema: StructType) -> DataFrame:
+    return lake_source.scan_topic(spark, lake_root, topic, schema)
 
 
 def history_rows(orders: DataFrame, items: DataFrame, by=()) -> DataFrame:
@@ -115,7 +120,7 @@ def daily_order_history_run(
     out_root: str,
     table: str,
     day: str | dt.date,
-    row_templates: tuple[DataFrame, DataFrame],
+    row_schemas: tuple[StructType, StructType] = ROW_SCHEMAS,
 ) -> DataFrame:
     """Fold lake day ``day``, write it to the transformed lake and load it.
 
@@ -126,8 +131,8 @@ def daily_order_history_run(
     use_utc(spark)
     d = dt.date.fromisoformat(str(day))
     pick = (F.col("lake_day") == F.lit(d))
-    orders = _lake_topic(spark, lake_root, ORDERS_TOPIC, row_templates[0]).where(pick)
-    items = _lake_topic(spark, lake_root, ORDER_ITEMS_TOPIC, row_templates[1]).where(pick)
+    orders = _lake_topic(spark, lake_root, ORDERS_TOPIC, row_schemas[0]).where(pick)
+    items = _lake_topic(spark, lake_root, ORDER_ITEMS_TOPIC, row_schemas[1]).where(pick)
     rows = history_rows(orders, items)
     lake_sink.write_day(rows, out_root, ORDERS_TOPIC, d, "parquet", mode="overwrite")
     written = lake_source.scan_day_parquet(spark, out_root, ORDERS_TOPIC, d)
@@ -140,15 +145,15 @@ def backfill_order_history_run(
     lake_root: str,
     out_root: str,
     table: str,
-    row_templates: tuple[DataFrame, DataFrame],
+    row_schemas: tuple[StructType, StructType] = ROW_SCHEMAS,
 ) -> DataFrame:
     """Fold every lake day at once, write the transformed lake and replace the
     table partitions of those days. Days already loaded are replaced, never
     duplicated, so reruns and earlier single-day loads give the same table."""
     use_utc(spark)
-    orders = _lake_topic(spark, lake_root, ORDERS_TOPIC, row_templates[0]).withColumnRenamed(
+    orders = _lake_topic(spark, lake_root, ORDERS_TOPIC, row_schemas[0]).withColumnRenamed(
         "lake_day", "load_date")
-    items = _lake_topic(spark, lake_root, ORDER_ITEMS_TOPIC, row_templates[1]).withColumnRenamed(
+    items = _lake_topic(spark, lake_root, ORDER_ITEMS_TOPIC, row_schemas[1]).withColumnRenamed(
         "lake_day", "load_date")
     rows = history_rows(orders, items, by=("load_date",))
     out = rows.select(
@@ -184,9 +189,8 @@ def daily_order_history(
     use_utc(spark)
     base, lake_root, out_root, table = _run_layout(spark, "daily_order_history")
     archive_order_tables(spark, table_dir, lake_root)
-    templates = (order_changes(spark, table_dir), item_changes(spark, table_dir))
     ensure_history_table(spark, table, f"{base}/warehouse")
-    return daily_order_history_run(spark, lake_root, out_root, table, day, templates)
+    return daily_order_history_run(spark, lake_root, out_root, table, day)
 
 
 def backfill_order_history(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -195,9 +199,8 @@ def backfill_order_history(spark: SparkSession, table_dir: str) -> DataFrame:
     use_utc(spark)
     base, lake_root, out_root, table = _run_layout(spark, "backfill_order_history")
     archive_order_tables(spark, table_dir, lake_root)
-    templates = (order_changes(spark, table_dir), item_changes(spark, table_dir))
     ensure_history_table(spark, table, f"{base}/warehouse")
-    backfill_order_history_run(spark, lake_root, out_root, table, templates)
+    backfill_order_history_run(spark, lake_root, out_root, table)
     out = spark.table(table)
     return out.select("load_date", *[c for c in out.columns if c != "load_date"])
 

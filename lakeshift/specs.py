@@ -82,6 +82,17 @@ ORDER_CHANGES_SCHEMA = StructType([
     StructField("seq", LongType()),
 ])
 
+ORDER_ITEM_CHANGES_SCHEMA = StructType([
+    StructField("order_item_id", LongType()),
+    StructField("order_id", LongType()),
+    StructField("product_id", LongType()),
+    StructField("quantity", IntegerType()),
+    StructField("__op", StringType()),
+    StructField("__EVENT_TS", LongType()),
+    StructField("__KAFKA_EVENT_TS", LongType()),
+    StructField("seq", LongType()),
+])
+
 TOPIC_RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 # Warehouse order history table (one row per order, day and customer).

@@ -116,17 +116,16 @@ def test_daily_rerun_and_backfill_keep_one_load_per_day(spark, small):
     base = run_dir(spark, "history-check")
     lake_root, out_root = f"{base}/lake", f"{base}/out"
     history.archive_order_tables(spark, small, lake_root)
-    templates = (read_table(spark, small, "order_changes"), read_table(spark, small, "order_item_changes"))
     history.ensure_history_table(spark, "hist_check", f"{base}/wh")
-    first = history.daily_order_history_run(spark, lake_root, out_root, "hist_check", "2024-02-09", templates)
+    first = history.daily_order_history_run(spark, lake_root, out_root, "hist_check", "2024-02-09")
     first_rows = first.collect()
     folder_rows = lake_source.scan_day_parquet(spark, out_root, ORDERS_TOPIC, "2024-02-09").collect()
-    again = history.daily_order_history_run(spark, lake_root, out_root, "hist_check", "2024-02-09", templates)
+    again = history.daily_order_history_run(spark, lake_root, out_root, "hist_check", "2024-02-09")
     assert sorted(map(repr, again.collect())) == sorted(map(repr, first_rows))
     assert sorted(map(repr, lake_source.scan_day_parquet(spark, out_root, ORDERS_TOPIC, "2024-02-09").collect())) \
         == sorted(map(repr, folder_rows))
-    once = history.backfill_order_history_run(spark, lake_root, out_root, "hist_check", templates).collect()
-    twice = history.backfill_order_history_run(spark, lake_root, out_root, "hist_check", templates).collect()
+    once = history.backfill_order_history_run(spark, lake_root, out_root, "hist_check").collect()
+    twice = history.backfill_order_history_run(spark, lake_root, out_root, "hist_check").collect()
     assert sorted(map(repr, once)) == sorted(map(repr, twice))
     day = [r for r in twice if str(r["load_date"]) == "2024-02-09"]
     assert len(day) == len(first_rows)
