@@ -1,4 +1,4 @@
-"""Reference tables (customers, products, statuses) and integrity checks."""
+"""Master data tables (customers, products, statuses) and integrity checks."""
 
 from __future__ import annotations
 
