@@ -44,8 +44,8 @@ def collect_status_history(
     are ordered by ``order_by``; NULL times stay as NULL entries unless
     ``keep_nulls`` is false. ``by`` adds grouping columns (such as a load
     day). With ``cluster_by_order`` the rows are hash partitioned on
-    ``order_id`` first: that partitioning satisfies the grouping and a later
-    join on ``order_id`` alone, saving a shuffle.
+    (``by``, ``order_id``) first: that partitioning satisfies the grouping
+    and a later join on the same columns, saving a shuffle.
     """
     rows = changes.select(
         *by,
@@ -56,8 +56,8 @@ def collect_status_history(
         format_epoch_millis("updated_at").alias("updated_at"),
         *order_by,
     )
-    if cluster_by_order and not by:
-        rows = rows.repartition("order_id")
+    if cluster_by_order:
+        rows = rows.repartition(*by, "order_id")
     out = _fold(
         rows,
         [*by, "order_id", "created_at", "customer_id"],
