@@ -94,6 +94,7 @@ def test_metadata_columns(decoded):
 
 
 def test_bad_magic_byte_raises(spark, registry):
+    # A deliberately corrupted frame (first byte 1), made up for the test.
     versions = envelopes.registry_schemas(registry, f"{TOPIC}-value")
     bad = spark.createDataFrame(
         [(b"{}", frame(31, env("c", None, {"id": 9}, 1), magic=1), TOPIC, 0, 9, T0)],
