@@ -286,17 +286,27 @@ def find_orphans(
     child_table: str,
     child_key: str,
     seq_col: str = "seq",
+    broadcast_limit: int = 1_000_000,
 ) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent key.
 
-    A ``left_anti`` join against the distinct parent keys. The join strategy
-    is left to adaptive execution: a small parent is broadcast from its
-    measured size, a large one is joined by shuffle.
+    The distinct foreign-key values are found first (partial aggregation, so
+    a value carried by a third of the rows sends one row per task), and
+    anti-joined with the distinct parent keys. The orphan values are then
+    counted: up to ``broadcast_limit`` of them are broadcast and the child
+    rows are filtered in place without a shuffle; beyond it the child rows
+    are joined by shuffle, with adaptive execution splitting a hot value.
     """
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    rows = child.where(F.col(fk).isNotNull())
-    orphans = rows.join(keys, rows[fk] == keys["_pk"], "left_anti")
-    return orphans.select(
+    keys = parent.select(F.col(pk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
+    values = child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
+    orphan_values = values.join(keys, "_fk", "left_anti")
+    n = orphan_values.count()
+    if n == 0:
+        matched = child.limit(0)
+    else:
+        side = F.broadcast(orphan_values) if n <= broadcast_limit else orphan_values
+        matched = child.join(side, child[fk] == side["_fk"], "left_semi")
+    return matched.select(
         F.lit(child_table).alias("child_table"),
         F.col(seq_col).alias("seq"),
         F.col(child_key).cast("long").alias("child_key"),

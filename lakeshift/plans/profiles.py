@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lakeshift.operators import tables
@@ -98,7 +97,7 @@ def find_orphans(spark: SparkSession, table_dir: str) -> DataFrame:
     products = read_table(spark, table_dir, "menu_products")
     parts = [
         tables.find_orphans(orders, customers, "customer_id", "customer_id", "order_changes", "order_id"),
-        tables.find_orphans(orders, F.broadcast(statuses), "status_id", "status_id", "order_changes", "order_id"),
+        tables.find_orphans(orders, statuses, "status_id", "status_id", "order_changes", "order_id"),
         tables.find_orphans(items, orders, "order_id", "order_id", "order_item_changes", "order_item_id"),
         tables.find_orphans(items, products, "product_id", "product_id", "order_item_changes", "order_item_id"),
     ]

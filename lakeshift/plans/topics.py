@@ -167,23 +167,28 @@ def evolve_target(spark: SparkSession, table_dir: str, topic: str = USERS_TOPIC)
     """User rows appended in daily batches (UTC day of the record time) to a
     target created by the first batch. A batch carries the fields of the
     schema versions its records were written with, so columns that appear
-    later (``tier``) are added as nullable when they first arrive."""
+    later (``tier``) are added as nullable when they first arrive.
+
+    The topic is decoded once and staged partitioned by day; each batch then
+    reads only its own day's partition.
+    """
     use_utc(spark)
     versions = topic_versions(spark, table_dir, topic)
     by_id = {v.schema_id: [f.name for f in v.row.fields] for v in versions}
     dec, fields = decoded_topic(spark, table_dir, topic)
-    rows = dec.where(F.col("after").isNotNull()).select(
-        F.to_date("timestamp").alias("_day"), "schema_id", F.col("after").alias("_row")
-    )
-    target = f"{run_dir(spark, 'evolve_target')}/target"
-    batches = rows.groupBy("_day").agg(F.collect_set("schema_id").alias("ids")).orderBy("_day")
+    base = run_dir(spark, "evolve_target")
+    staged_path, target = f"{base}/staged", f"{base}/target"
+    dec.where(F.col("after").isNotNull()).select(
+        F.date_format("timestamp", "yyyy-MM-dd").alias("_day"), "schema_id",
+        *[F.col(f"after.`{f}`").alias(f) for f in fields],
+    ).write.partitionBy("_day").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    batches = staged.groupBy("_day").agg(F.collect_set("schema_id").alias("ids")).orderBy("_day")
     schema = None
     for day, ids in batches.collect():
         present = [f for f in fields if any(f in by_id[i] for i in ids)]
-        batch = rows.where(F.col("_day") == F.lit(day))
-        schema = append_evolving(
-            spark, batch.select(*[F.col(f"_row.`{f}`").alias(f) for f in present]), target, schema
-        )
+        batch = staged.where(F.col("_day") == F.lit(day)).select(*present)
+        schema = append_evolving(spark, batch, target, schema)
     return read_target(spark, target).select(*fields)
 
 
