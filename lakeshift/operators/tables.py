@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
@@ -299,13 +300,16 @@ def find_orphans(
     """
     keys = parent.select(F.col(pk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
     values = child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
-    orphan_values = values.join(keys, "_fk", "left_anti")
+    orphan_values = values.join(keys, "_fk", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     n = orphan_values.count()
     if n == 0:
+        orphan_values.unpersist()
         matched = child.limit(0)
+    elif n <= broadcast_limit:
+        matched = child.join(F.broadcast(orphan_values), child[fk] == orphan_values["_fk"], "left_semi")
     else:
-        side = F.broadcast(orphan_values) if n <= broadcast_limit else orphan_values
-        matched = child.join(side, child[fk] == side["_fk"], "left_semi")
+        orphan_values.unpersist()
+        matched = child.join(orphan_values, child[fk] == orphan_values["_fk"], "left_semi")
     return matched.select(
         F.lit(child_table).alias("child_table"),
         F.col(seq_col).alias("seq"),
