@@ -3,12 +3,15 @@ checked against a brute-force sort of the exact durations."""
 
 import math
 
+import pytest
+
 from lakeshift.plans import reports
 from lakeshift.specs import TRANSITIONS
 
 
-def test_quantile_rank_guarantee(spark, data_root):
-    table_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantile_rank_guarantee(spark, data_root, scale):
+    table_dir = f"{data_root}/{scale}"
     got = {r["transition"]: r for r in reports.transition_duration_quantiles(spark, table_dir).collect()}
     assert set(got) == {name for name, _, _ in TRANSITIONS}
     report = reports.order_lifecycle(spark, table_dir)
