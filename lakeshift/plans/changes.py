@@ -15,32 +15,32 @@ from lakeshift.sinks.topics import publish_to_files
 from lakeshift.specs import LAKE_ZONE, ORDER_CHANGE_COLUMNS, ORDERS_TOPIC
 
 
-def order_changes(spark, table_dir):
+def _order_changes(spark, table_dir):
     return read_table(spark, table_dir, "order_changes")
 
 
 def latest_by_key(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest change of every order (highest seq), deletes included."""
-    return cdc.latest_by_key(order_changes(spark, table_dir), ["order_id"], ["seq"])
+    return cdc.latest_by_key(_order_changes(spark, table_dir), ["order_id"], ["seq"])
 
 
 def distinct_keys(spark: SparkSession, table_dir: str) -> DataFrame:
     """The distinct order ids of the change table."""
-    return cdc.distinct_keys(order_changes(spark, table_dir), ["order_id"])
+    return cdc.distinct_keys(_order_changes(spark, table_dir), ["order_id"])
 
 
 def sequence_changes(
     spark: SparkSession, table_dir: str, first_n: int | None = None
 ) -> DataFrame:
     """Each order's changes numbered in (__EVENT_TS, seq) order."""
-    numbered = cdc.sequence_changes(order_changes(spark, table_dir), first_n=first_n)
+    numbered = cdc.sequence_changes(_order_changes(spark, table_dir), first_n=first_n)
     return numbered.select("order_id", "seq", "status_id", "change_no")
 
 
 def format_epoch_millis(spark: SparkSession, table_dir: str) -> DataFrame:
     """Creation and update times as ``yyyy-MM-dd HH:mm:ss`` UTC text."""
     use_utc(spark)
-    return order_changes(spark, table_dir).select(
+    return _order_changes(spark, table_dir).select(
         "order_id", "seq",
         times.format_epoch_millis("created_at").alias("created_at_text"),
         times.format_epoch_millis("updated_at").alias("updated_at_text"),
@@ -50,7 +50,7 @@ def format_epoch_millis(spark: SparkSession, table_dir: str) -> DataFrame:
 def to_second_precision(spark: SparkSession, table_dir: str) -> DataFrame:
     """Source times as whole epoch seconds and second-precision timestamps."""
     use_utc(spark)
-    return order_changes(spark, table_dir).select(
+    return _order_changes(spark, table_dir).select(
         "order_id", "seq",
         times.epoch_seconds("__EVENT_TS").alias("event_seconds"),
         times.to_second_precision("__EVENT_TS").alias("event_time"),
@@ -67,7 +67,7 @@ def to_milli_precision(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def minutes_between(spark: SparkSession, table_dir: str) -> DataFrame:
     """Minutes from creation to each change: boundaries crossed and elapsed."""
-    return order_changes(spark, table_dir).select(
+    return _order_changes(spark, table_dir).select(
         "order_id", "seq",
         times.minutes_between("created_at", "updated_at", "boundary").alias("boundary_minutes"),
         times.minutes_between("created_at", "updated_at", "elapsed").alias("elapsed_minutes"),
@@ -76,7 +76,7 @@ def minutes_between(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def value_if(spark: SparkSession, table_dir: str) -> DataFrame:
     """The update time of changes into the paid status, else NULL."""
-    return order_changes(spark, table_dir).select(
+    return _order_changes(spark, table_dir).select(
         "order_id", "seq",
         times.value_if(F.col("status_id") == 3, "updated_at").alias("paid_at"),
     )
@@ -87,7 +87,7 @@ def day_partition_columns(
 ) -> DataFrame:
     """Zero-padded lake year, month and day of each change's record time."""
     use_utc(spark)
-    return order_changes(spark, table_dir).select(
+    return _order_changes(spark, table_dir).select(
         "order_id", "seq", *times.day_partition_columns("__KAFKA_EVENT_TS", tz)
     )
 
@@ -96,7 +96,7 @@ def derive_columns(spark: SparkSession, table_dir: str) -> DataFrame:
     """The change rows plus readable creation and update times."""
     use_utc(spark)
     return tables.derive_columns(
-        order_changes(spark, table_dir),
+        _order_changes(spark, table_dir),
         {
             "created_at_datetime": times.format_epoch_millis("created_at"),
             "updated_at_datetime": times.format_epoch_millis("updated_at"),
@@ -106,7 +106,7 @@ def derive_columns(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def live_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     """The live orders table: one row per non-delete change, epoch seconds."""
-    return tables.live_orders(order_changes(spark, table_dir))
+    return tables.live_orders(_order_changes(spark, table_dir))
 
 
 def live_order_item(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def publish_changes(
     """Order changes encoded as keyed topic records, written to a record
     folder partitioned like the topic, and read back with their seq."""
     path = publish_to_files(
-        order_changes(spark, table_dir), ["order_id"], topic,
+        _order_changes(spark, table_dir), ["order_id"], topic,
         f"{run_dir(spark, 'publish_changes')}/records", partitions, ORDER_CHANGE_COLUMNS,
     )
     back = spark.read.parquet(path).withColumn(
@@ -138,7 +138,7 @@ def write_sorted_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Live order rows written as a table clustered by order_id, read back."""
     base = run_dir(spark, "write_sorted_table")
     name = "live_orders_sorted_" + base.rsplit("-", 1)[-1]
-    rows = tables.live_orders(order_changes(spark, table_dir))
+    rows = tables.live_orders(_order_changes(spark, table_dir))
     lake_sink.write_sorted_table(spark, rows, name, f"{base}/table", ("order_id",), replace=True)
     lake_sink.write_sorted_table(spark, rows, name, f"{base}/table", ("order_id",), replace=True)
     return spark.table(name)

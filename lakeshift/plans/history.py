@@ -37,11 +37,11 @@ HISTORY_TABLE_SCHEMA = StructType(
 )
 
 
-def order_changes(spark, table_dir):
+def _order_changes(spark, table_dir):
     return read_table(spark, table_dir, "order_changes")
 
 
-def item_changes(spark, table_dir):
+def _item_changes(spark, table_dir):
     return read_table(spark, table_dir, "order_item_changes")
 
 
@@ -50,21 +50,21 @@ def item_changes(spark, table_dir):
 def collect_status_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Status and update-time lists per (order, creation time, customer)."""
     use_utc(spark)
-    return history.collect_status_history(without_deletes(order_changes(spark, table_dir)))
+    return history.collect_status_history(without_deletes(_order_changes(spark, table_dir)))
 
 
 def collect_order_items(spark: SparkSession, table_dir: str) -> DataFrame:
     """Item, product and quantity lists per order."""
     use_utc(spark)
-    return history.collect_order_items(without_deletes(item_changes(spark, table_dir)))
+    return history.collect_order_items(without_deletes(_item_changes(spark, table_dir)))
 
 
 def join_history_items(spark: SparkSession, table_dir: str) -> DataFrame:
     """Folded statuses joined with folded items; orders missing a side dropped."""
     use_utc(spark)
     return history.join_history_items(
-        history.collect_status_history(without_deletes(order_changes(spark, table_dir))),
-        history.collect_order_items(without_deletes(item_changes(spark, table_dir))),
+        history.collect_status_history(without_deletes(_order_changes(spark, table_dir))),
+        history.collect_order_items(without_deletes(_item_changes(spark, table_dir))),
     )
 
 
@@ -85,9 +85,9 @@ def archive_order_tables(
 ) -> str:
     """Archive the order and item change tables into the day-partitioned lake
     (local day of the connector time), as the lake connector does."""
-    lake_sink.archive_to_lake(order_changes(spark, table_dir), lake_root, ORDERS_TOPIC,
+    lake_sink.archive_to_lake(_order_changes(spark, table_dir), lake_root, ORDERS_TOPIC,
                               "__KAFKA_EVENT_TS", tz)
-    lake_sink.archive_to_lake(item_changes(spark, table_dir), lake_root, ORDER_ITEMS_TOPIC,
+    lake_sink.archive_to_lake(_item_changes(spark, table_dir), lake_root, ORDER_ITEMS_TOPIC,
                               "__KAFKA_EVENT_TS", tz)
     return lake_root
 

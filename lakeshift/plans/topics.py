@@ -17,23 +17,23 @@ VENDOR_TOPIC = "src_pg.public.vendor"
 PRODUCT_TOPIC = "src_pg.public.product"
 
 
-def records(spark: SparkSession, table_dir: str) -> DataFrame:
+def _records(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "topic_records")
 
 
-def registry(spark: SparkSession, table_dir: str) -> DataFrame:
+def _registry(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "value_schemas")
 
 
 def topic_versions(spark: SparkSession, table_dir: str, topic: str) -> list[envelopes.ValueSchema]:
     """Registered value schemas of one topic, oldest first."""
-    return envelopes.registry_schemas(registry(spark, table_dir), envelopes.subject_for(topic))
+    return envelopes.registry_schemas(_registry(spark, table_dir), envelopes.subject_for(topic))
 
 
 def decoded_topic(spark: SparkSession, table_dir: str, topic: str) -> tuple[DataFrame, list[str]]:
     """One topic's records decoded with its registry subject; and its row fields."""
     versions = topic_versions(spark, table_dir, topic)
-    recs = envelopes.select_topics(records(spark, table_dir), topics=[topic])
+    recs = envelopes.select_topics(_records(spark, table_dir), topics=[topic])
     return envelopes.decode_envelopes(recs, versions, topics=[topic]), envelopes.row_fields(versions)
 
 
@@ -76,24 +76,24 @@ def rewrite_deletes(spark: SparkSession, table_dir: str, topic: str = PRODUCT_TO
 
 def drop_tombstones(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every record except tombstones."""
-    return envelopes.drop_tombstones(records(spark, table_dir))
+    return envelopes.drop_tombstones(_records(spark, table_dir))
 
 
 def drop_deletes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every record except delete events."""
-    return envelopes.drop_deletes(records(spark, table_dir))
+    return envelopes.drop_deletes(_records(spark, table_dir))
 
 
 def filter_tables(
     spark: SparkSession, table_dir: str, include: str = r"public\.(users|vendor)"
 ) -> DataFrame:
     """Row changes of source tables fully matching ``include``."""
-    return envelopes.filter_tables(records(spark, table_dir), include)
+    return envelopes.filter_tables(_records(spark, table_dir), include)
 
 
 def name_topics(spark: SparkSession, table_dir: str, prefix: str = "src_pg") -> DataFrame:
     """Each record's topic name derived from its envelope source."""
-    named = envelopes.name_topics(envelopes.drop_tombstones(records(spark, table_dir)), prefix)
+    named = envelopes.name_topics(envelopes.drop_tombstones(_records(spark, table_dir)), prefix)
     return named.select("partition", "offset", "topic", "topic_name")
 
 
@@ -108,7 +108,7 @@ def route_topics(
     replacement: str = ROUTE_REPLACEMENT,
 ) -> DataFrame:
     """Target table name of each distinct topic."""
-    topics = records(spark, table_dir).select("topic").distinct()
+    topics = _records(spark, table_dir).select("topic").distinct()
     return topics.select("topic", envelopes.route_topic("topic", regex, replacement).alias("target"))
 
 
@@ -120,7 +120,7 @@ def compact_changelog(
 ) -> DataFrame:
     """The topic log after compaction as of ``as_of``."""
     return cdc.compact_changelog(
-        records(spark, table_dir), utc_timestamp(as_of), tombstone_hours * 3600
+        _records(spark, table_dir), utc_timestamp(as_of), tombstone_hours * 3600
     )
 
 
@@ -131,7 +131,7 @@ def expire_changelog(
     retention_hours: int = 168,
 ) -> DataFrame:
     """The topic log after retention as of ``as_of``."""
-    return cdc.expire_changelog(records(spark, table_dir), utc_timestamp(as_of), retention_hours)
+    return cdc.expire_changelog(_records(spark, table_dir), utc_timestamp(as_of), retention_hours)
 
 
 def read_evolved(spark: SparkSession, table_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
@@ -159,7 +159,7 @@ def archive_avro(spark: SparkSession, table_dir: str) -> DataFrame:
     """All topic records archived as Avro by topic and partition, read back."""
     use_utc(spark)
     path = f"{run_dir(spark, 'archive_avro')}/records"
-    lake_sink.archive_avro(spark, records(spark, table_dir), path)
+    lake_sink.archive_avro(spark, _records(spark, table_dir), path)
     return lake_sink.read_avro_archive(spark, path)
 
 
