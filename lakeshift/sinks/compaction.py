@@ -6,6 +6,7 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,7 +65,52 @@ def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     Row counts come from a grouped count on ``input_file_name``; only one
     row per file reaches the driver.
     """
-    from pyspark.sql import functions as F
-
     df = spark.read.parquet(folder).select(F.input_file_name().alias("f"))
     return [(r["f"], r["n"]) for r in df.groupBy("f").agg(F.count(F.lit(1)).alias("n")).collect()]
+
+
+def _table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    for r in rows:
+        if r[0] == "Location":
+            return r[1].rstrip("/")
+    raise ValueError(f"table {table} has no location")
+
+
+def compact_table_partition(
+    spark: SparkSession,
+    table: str,
+    partition: dict[str, str],
+    max_records_per_file: int = 1_000_000,
+) -> str:
+    """Rewrite one partition of a catalog table into ``ceil(rows / max)`` files
+    and point the partition at them.
+
+    The switch is one catalog update (``ALTER TABLE ... PARTITION ... SET
+    LOCATION``): readers of the table resolve the partition either to the
+    old files or to the new ones, never to a mix and never to nothing. The
+    new files go under the table's ``_compacted`` folder, which path-based
+    readers ignore; the old files are left for the owner to remove. Returns
+    the new partition folder.
+    """
+    cond = F.lit(True)
+    for k, v in partition.items():
+        cond = cond & (F.col(k) == F.lit(v))
+    rows = spark.table(table).where(cond).drop(*partition)
+    n = rows.count()
+    files = max(1, math.ceil(n / max_records_per_file))
+    spec_path = "/".join(f"{k}={v}" for k, v in partition.items())
+    folder = f"{_table_location(spark, table)}/_compacted/{uuid.uuid4().hex[:12]}/{spec_path}"
+    (
+        rows.repartition(files)
+        .write.mode("error")
+        .option("maxRecordsPerFile", str(max_records_per_file))
+        .parquet(folder)
+    )
+    written = spark.read.parquet(folder).count()
+    if written != n:
+        raise RuntimeError(f"compaction wrote {written} rows for {n}; {table} left unchanged")
+    spec = ", ".join(f"{k} = '{v}'" for k, v in partition.items())
+    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return folder

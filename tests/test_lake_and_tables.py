@@ -129,3 +129,18 @@ def test_daily_rerun_and_backfill_keep_one_load_per_day(spark, small):
     assert sorted(map(repr, once)) == sorted(map(repr, twice))
     day = [r for r in twice if str(r["load_date"]) == "2024-02-09"]
     assert len(day) == len(first_rows)
+
+
+def test_table_partition_compaction_swaps_location(spark, small, tmp_path):
+    rows = read_table(spark, small, "order_changes").withColumn("day", F.col("status_id").cast("string"))
+    rows.write.partitionBy("day").option("maxRecordsPerFile", "50").option(
+        "path", str(tmp_path / "t")).saveAsTable("compaction_check")
+    before = spark.table("compaction_check").where("day = '2'").collect()
+    old_files = spark.table("compaction_check").where("day = '2'").select(F.input_file_name()).distinct().count()
+    folder = compaction.compact_table_partition(spark, "compaction_check", {"day": "2"}, 10_000)
+    part = spark.table("compaction_check").where("day = '2'")
+    assert part.select(F.input_file_name()).distinct().count() < old_files
+    assert sorted(map(repr, part.collect())) == sorted(map(repr, before))
+    assert spark.table("compaction_check").count() == rows.count()
+    assert "/_compacted/" in folder
+    assert spark.read.parquet(str(tmp_path / "t")).count() == rows.count()
