@@ -1,6 +1,7 @@
 """Run one job and write its result.
 
-    spark-submit --py-files lakeshift.zip -m lakeshift order_lifecycle \\
+    python -m lakeshift order_lifecycle --tables /data/cdc --out /data/out
+    spark-submit --py-files lakeshift.zip lakeshift/__main__.py order_lifecycle \\
         --tables s3a://bucket/cdc --out s3a://bucket/reports/lifecycle
 
 ``--tables`` is the folder holding the source tables as ``{name}.parquet``;
