@@ -192,9 +192,9 @@ def conform_schema(
     if on_null == "error":
         return Conformed(out.where(~missing), out.where(missing))
     if on_null == "raise":
-        checked = out.withColumn(
-            "_ok", F.when(missing, F.raise_error(F.lit(f"NULL in a required column of {list(required)}")))
-        ).drop("_ok")
+        # A filter, not a dropped column: column pruning would skip the check.
+        failure = F.when(missing, F.raise_error(F.lit(f"NULL in a required column of {list(required)}")))
+        checked = out.where(F.coalesce(failure.cast("boolean"), F.lit(True)))
         return Conformed(checked, out.limit(0))
     raise ValueError(f"unknown NULL policy {on_null!r}")
 
