@@ -83,6 +83,33 @@ def local_date(millis, tz: str = LAKE_ZONE) -> Column:
     return F.to_date(local_timestamp(millis, tz))
 
 
+def local_day_range(day, tz: str = LAKE_ZONE) -> tuple[int, int]:
+    """Epoch-millisecond bounds ``[start, end)`` of one local calendar day.
+
+    Computed with the zone's rules for that day, so days with a clock change
+    get their true length.
+    """
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    zone = ZoneInfo(tz)
+    start = dt.datetime(d.year, d.month, d.day, tzinfo=zone)
+    end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), tzinfo=zone)
+    return int(start.timestamp() * 1000), int(end.timestamp() * 1000)
+
+
+def on_local_day(millis, day, tz: str = LAKE_ZONE) -> Column:
+    """True for epoch milliseconds falling on local ``day`` in zone ``tz``.
+
+    A range on the raw column rather than a computed date, so Parquet scans
+    can push it down and skip row groups by their min/max statistics.
+    """
+    start, end = local_day_range(day, tz)
+    c = _col(millis)
+    return (c >= F.lit(start)) & (c < F.lit(end))
+
+
 def day_partition_columns(millis, tz: str = LAKE_ZONE) -> list[Column]:
     """Zero-padded ``year``, ``month`` and ``day`` strings of a record time."""
     local = local_timestamp(millis, tz)

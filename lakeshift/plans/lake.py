@@ -6,9 +6,8 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeshift.functions.times import local_date
+from lakeshift.functions.times import on_local_day
 from lakeshift.session import read_table, run_dir, use_utc
 from lakeshift.sinks import lake as lake_sink
 from lakeshift.sources import lake as lake_source
@@ -17,8 +16,9 @@ from lakeshift.specs import LAKE_ZONE, ORDER_CHANGES_SCHEMA, ORDERS_TOPIC
 
 def day_rows(df: DataFrame, day: str | dt.date, time_col: str = "__KAFKA_EVENT_TS",
              tz: str = LAKE_ZONE) -> DataFrame:
-    """Rows whose lake day (local date of ``time_col``) is ``day``."""
-    return df.where(local_date(time_col, tz) == F.lit(dt.date.fromisoformat(str(day))))
+    """Rows whose lake day (local date of ``time_col``) is ``day``; the day is
+    a pushed-down range on the raw time column."""
+    return df.where(on_local_day(time_col, day, tz))
 
 
 def _write_day_twice(spark, table_dir, day, fmt) -> str:

@@ -1,5 +1,7 @@
 """Lake writes and scans, compaction, warehouse loads and sorted tables."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -144,3 +146,20 @@ def test_table_partition_compaction_swaps_location(spark, small, tmp_path):
     assert spark.table("compaction_check").count() == rows.count()
     assert "/_compacted/" in folder
     assert spark.read.parquet(str(tmp_path / "t")).count() == rows.count()
+
+
+def test_day_selection_is_pushed_to_the_scan(spark, small):
+    from lakeshift.plans.lake import day_rows
+    from lakeshift.functions.times import local_date, local_day_range
+
+    changes = read_table(spark, small, "order_changes")
+    picked = day_rows(changes, "2024-02-09")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        picked.explain("formatted")
+    pushed = [line for line in buf.getvalue().splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(__KAFKA_EVENT_TS" in pushed and "LessThan(__KAFKA_EVENT_TS" in pushed
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    by_date = changes.where(local_date("__KAFKA_EVENT_TS") == F.lit("2024-02-09").cast("date"))
+    assert picked.exceptAll(by_date).count() == 0 and by_date.exceptAll(picked).count() == 0
+    assert local_day_range("2024-02-09", "Asia/Tehran") == (1707424200000, 1707510600000)
