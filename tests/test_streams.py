@@ -132,3 +132,20 @@ def test_archive_keeps_late_rows_in_their_day(spark, feed, tmp_path):
     local = F.from_utc_timestamp(F.timestamp_millis("__KAFKA_EVENT_TS"), "Asia/Tehran")
     wrong = lake.where(F.date_format(local, "dd") != F.col("day"))
     assert wrong.count() == 0
+
+
+def test_topic_subscriptions_match_whole_names(spark, odd, tmp_path):
+    from lakeshift.sources.topics import stream_records, stream_topics
+
+    src = str(tmp_path / "records")
+    records = read_table(spark, odd, "topic_records")
+    extra = records.limit(3).withColumn("topic", F.lit("src_pg.public.users_old"))
+    records.unionByName(extra).write.parquet(src)
+    by_pattern = stream_topics(stream_records(spark, src), pattern=r"src_pg\.public\.(users|vendor)")
+    by_list = stream_topics(stream_records(spark, src), topics=["src_pg.public.users", "src_pg.public.vendor"])
+    for name, sdf in (("by_pattern", by_pattern), ("by_list", by_list)):
+        q = sdf.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        live.run_until_done(q)
+    want = records.where(F.col("topic").isin("src_pg.public.users", "src_pg.public.vendor"))
+    assert_same_bag(spark.table("by_pattern").collect(), want.collect())
+    assert_same_bag(spark.table("by_list").collect(), want.collect())
