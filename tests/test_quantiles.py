@@ -9,7 +9,7 @@ from lakeshift.plans import reports
 from lakeshift.specs import TRANSITIONS
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_quantile_rank_guarantee(spark, data_root, scale):
     table_dir = f"{data_root}/{scale}"
     got = {r["transition"]: r for r in reports.transition_duration_quantiles(spark, table_dir).collect()}
