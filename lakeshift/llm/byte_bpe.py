@@ -38,7 +38,9 @@ def decoder(ranks: bytes):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = rank_encoding(ranks)
         for lists in batches:
-            yield pa.array([encoding.decode_bytes(ids or []) for ids in lists.to_pylist()], pa.binary())
+            ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+            # row by row: a whole batch of ids as Python numbers would take much memory
+            yield pa.array([encoding.decode_bytes(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return F.arrow_udf(decode, BinaryType())
 
