@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Separators of plain words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -102,7 +103,7 @@ def find_words(text: np.ndarray, offsets: np.ndarray, separators: bytes) -> Word
 
 def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``chunk_bytes`` of text each; one row at least."""
-    sizes = np.cumsum(pa.compute.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    sizes = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     begin = 0
     while begin < len(column):
         done = sizes[begin - 1] if begin else 0
