@@ -56,7 +56,8 @@ class Words:
 
     ``text`` holds the lower-cased bytes; word i is ``text[start[i]:end[i]]``,
     has the 64-bit hash ``code[i]`` and belongs to row ``row[i]``; ``first``
-    has, for each row and one past the last, the index of its first word.
+    has, for each row and one past the last, the index of its first word, and
+    ``offset`` the place in ``text`` where the row begins.
     """
 
     text: np.ndarray
@@ -65,6 +66,7 @@ class Words:
     code: np.ndarray
     row: np.ndarray
     first: np.ndarray
+    offset: np.ndarray
 
     def word(self, i: int) -> bytes:
         return self.text[self.start[i] : self.end[i]].tobytes()
@@ -98,7 +100,7 @@ def find_words(text: np.ndarray, offsets: np.ndarray, separators: bytes) -> Word
     code = word_codes(text, start, end)
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(text, start, end, code, row, first)
+    return Words(text, start, end, code, row, first, offsets)
 
 
 def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
