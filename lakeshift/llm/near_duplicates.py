@@ -200,18 +200,25 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
-    members = members.join(first.where("low <> high").select("bucket", "main"), "bucket").checkpoint()
+    open_members = members.join(first.where("low <> high").select("bucket", "main"), "bucket")
+    shared = open_members.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    open_members = open_members.join(shared, "id").join(sets, "id").checkpoint()
     smallest = F.col("size") * percent / 100
     largest = F.greatest(smallest, (F.col("size") - F.col("own")) * (100 + percent) / percent - F.col("size"))
-    outside = members.where("component <> main").withColumn(
+    outside = open_members.where("component <> main").withColumn(
         "size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest)))
     )
+    # the condition compares full sets where two documents meet first, so only links leave the join
     rest = (
-        outside.alias("a").join(members.withColumn("size_class", _size_class(F.col("size"))).alias("b"), ["bucket", "size_class"])
-        .where("a.component <> b.component").where(_linkable(percent))
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+        outside.alias("a")
+        .join(open_members.withColumn("size_class", _size_class(F.col("size"))).alias("b"), ["bucket", "size_class"])
+        .where("a.component <> b.component")
+        .where(_linkable(percent))
+        .where(F.col("bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets")))
+        .where(_similar(F.size(F.array_intersect("a.codes", "b.codes")), F.col("a.size"), F.col("b.size"), percent))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
-    return links.unionByName(_confirmed(rest, sets, percent))
+    return links.unionByName(rest)
 
 
 def _size_class(size: Column) -> Column:
