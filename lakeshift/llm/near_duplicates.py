@@ -13,9 +13,10 @@ Large groups never turn into all their pairs:
 
 * documents with equal shingle sets are one class, which one of them stands for;
 * a document too much of whose set occurs nowhere else cannot be linked;
-* the members of a bucket are compared with its most typical member first;
-  only pairs that this leaves in different components are compared after that,
-  and only if set sizes and shingles of their own allow a link.
+* the members of a bucket are compared with its most typical member, its leader,
+  first; only those that this leaves outside the leader's component are compared
+  with all documents that have the same leader, in cells of bounded size, and a
+  cell returns no more links than it has documents.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ BAND_ROWS = 5
 MISSED = 1e-7
 #: Ids that may be broadcast: 16 MB.
 BROADCAST_IDS = 1_000_000
-#: Set sizes within this factor share a size class.
-SIZE_STEP = 1.05
+#: Shingles on either side of a cell in which members of a large group are compared.
+CELL_SHINGLES = 500_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(2**64 - 1)
@@ -194,42 +196,84 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
     )
     links = _confirmed(near, sets, percent).checkpoint()
 
-    members = _with_components(members, links)
-    first = members.groupBy("bucket").agg(
-        F.min(F.struct("own", "id", "component"))["component"].alias("main"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    )
-    open_members = members.join(first.where("low <> high").select("bucket", "main"), "bucket")
-    shared = open_members.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    open_members = open_members.join(shared, "id").join(sets, "id").checkpoint()
-    smallest = F.col("size") * percent / 100
-    largest = F.greatest(smallest, (F.col("size") - F.col("own")) * (100 + percent) / percent - F.col("size"))
-    outside = open_members.where("component <> main").withColumn(
-        "size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest)))
-    )
-    # the condition compares full sets where two documents meet first, so only links leave the join
-    rest = (
-        outside.alias("a")
-        .join(open_members.withColumn("size_class", _size_class(F.col("size"))).alias("b"), ["bucket", "size_class"])
-        .where("a.component <> b.component")
-        .where(_linkable(percent))
-        .where(F.col("bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets")))
-        .where(_similar(F.size(F.array_intersect("a.codes", "b.codes")), F.col("a.size"), F.col("b.size"), percent))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    )
-    return links.unionByName(rest)
+    leaders = typical.select("bucket", F.col("first.id").alias("leader"))
+    groups = members.join(leaders, "bucket").select("leader", "id", "size").distinct()
+    labels = connected_components(links)
+    groups = _labelled(_labelled(groups, labels, "id", "component"), labels, "leader", "main").checkpoint()
+    return links.unionByName(_links_inside(groups, sets, percent))
 
 
-def _size_class(size: Column) -> Column:
-    """Set sizes on a logarithmic scale, as whole numbers."""
-    return F.floor(F.log(size + 1e-6) / math.log(SIZE_STEP)).cast("int")
+def _links_inside(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each group that connect what is similar.
 
-
-def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each class's component; a class without links is its own."""
-    labels = connected_components(links).withColumnRenamed("node", "id")
-    return members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    ``groups`` has leader, id, size, component, and the leader's component as
+    ``main``. Documents outside the main component are compared with the whole
+    group, in cells of bounded size.
+    """
+    outside = F.col("component") != F.col("main")
+    cells = lambda size: F.ceil(F.sum(size) / CELL_SHINGLES).cast("int")
+    grid = groups.groupBy("leader").agg(cells(F.when(outside, F.col("size"))).alias("down"), cells("size").alias("across"))
+    members = groups.join(grid.where("down > 0"), "leader").join(sets, "id")
+    row, column = (F.pmod(F.xxhash64("id"), n).cast("int") for n in ("down", "across"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = members.where(outside).select("leader", row.alias("row"), every("across").alias("column"), "id", "codes")
+    right = members.select("leader", every("down").alias("row"), column.alias("column"), "id", "codes")
+    both = left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)))
+    id_type = dict(groups.dtypes)["id"]
+    return both.groupBy("leader", "row", "column").applyInArrow(_compare(percent), f"a {id_type}, b {id_type}")
+
+
+def _compare(percent: int):
+    def compare(cell: pa.Table) -> pa.Table:
+        left, right = cell.filter(cell["left"]), cell.filter(pc.invert(cell["left"]))
+        pairs = np.zeros((0, 2), np.int64)
+        if len(left) and len(right):
+            pairs = spanning_pairs(similar_sets(left["codes"].combine_chunks(), right["codes"].combine_chunks(), percent))
+        return pa.table({"a": left["id"].take(pa.array(pairs[:, 0])), "b": right["id"].take(pa.array(pairs[:, 1]))})
+
+    return compare
+
+
+def similar_sets(left: pa.ListArray, right: pa.ListArray, percent: int) -> np.ndarray:
+    """Which sets of ``left`` (lines) and ``right`` (columns) are similar enough; all sets have a member."""
+    known, place = np.unique(right.flatten().to_numpy(), return_inverse=True)
+    size = np.diff(right.offsets.to_numpy())
+    begin = np.cumsum(size) - size
+    similar = np.zeros((len(left), len(right)), bool)
+    for i, codes in enumerate(left):
+        codes = codes.values.to_numpy()
+        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        inside = np.zeros(len(known), np.int64)
+        inside[at[known[at] == codes]] = 1
+        shared = np.add.reduceat(inside[place], begin)
+        similar[i] = 100 * shared >= percent * (len(codes) + size - shared)
+    return similar
+
+
+def spanning_pairs(linked: np.ndarray) -> np.ndarray:
+    """Pairs (line, column) that connect everything that the true cells connect, as few as possible."""
+    new_lines, new_columns = linked.any(axis=1), np.ones(linked.shape[1], bool)
+    pairs = [np.zeros((0, 2), np.int64)]
+    while new_lines.any():
+        lines = np.flatnonzero(new_lines)[:1]
+        new_lines[lines] = False
+        while len(lines):
+            reached = linked[lines] & new_columns
+            columns = np.flatnonzero(reached.any(axis=0))
+            pairs.append(np.stack([lines[reached[:, columns].argmax(axis=0)], columns], axis=1))
+            new_columns[columns] = False
+            reached = linked[:, columns] & new_lines[:, None]
+            lines = np.flatnonzero(reached.any(axis=1))
+            if len(lines):
+                pairs.append(np.stack([lines, columns[reached[lines].argmax(axis=1)]], axis=1))
+            new_lines[lines] = False
+    return np.concatenate(pairs)
+
+
+def _labelled(rows: DataFrame, labels: DataFrame, column: str, into: str) -> DataFrame:
+    """Add the component of the class in ``column``; a class without links is its own."""
+    labels = labels.select(F.col("node").alias(column), F.col("component").alias(into))
+    return rows.join(labels, column, "left").withColumn(into, F.coalesce(into, column))
 
 
 def bands_for(percent: int, band_rows: int = BAND_ROWS, missed: float = MISSED) -> int:
@@ -258,7 +302,7 @@ def near_duplicate_groups(
         signed.where("size > 0").groupBy(prints).agg(F.min("id").alias("id"), F.first("buckets").alias("buckets")).checkpoint()
     )
     links = link_classes(docs, classes, width, percent)
-    classes = _with_components(classes, links).select(*prints, "component").checkpoint()
+    classes = _labelled(classes, connected_components(links), "id", "component").select(*prints, "component").checkpoint()
     component = F.coalesce("component", "id")
     return signed.drop("buckets").join(classes, prints, "left").select(
         F.col("id").alias(id_column),
