@@ -68,7 +68,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(
                 {
                     "share": pa.array(range(256), pa.int32()),
-                    "codes": pa.array([distinct[x:y].tobytes() for x, y in zip(cuts, cuts[1:])], pa.binary()),
+                    "codes": pa.array([_pack_codes(distinct[x:y]) for x, y in zip(cuts, cuts[1:])], pa.binary()),
                     "tokens": pa.array([len(codes) + int(learn.sum()), *[0] * 255], pa.int64()),
                     "text_bytes": pa.array([len(words.text), *[0] * 255], pa.int64()),
                 }
@@ -76,7 +76,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_words(lists: pa.Table) -> pa.Table:
-    codes = np.concatenate([np.frombuffer(codes.as_py(), np.uint64) for codes in lists["codes"]])
+    codes = np.concatenate([_unpack_codes(codes.as_py()) for codes in lists["codes"]])
     sums = {name: [lists[name].to_numpy().sum()] for name in ("tokens", "text_bytes")}
     return pa.table({"distinct": pa.array([len(np.unique(codes))], pa.int64()), **sums})
 
@@ -138,6 +138,17 @@ class Grams:
         return np.append(np.searchsorted(self.codes, firsts), len(self.codes))
 
 
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Ascending codes as differences, byte plane by byte plane: the shuffle compresses the upper planes away."""
+    steps = np.diff(codes, prepend=np.zeros(1, np.uint64))
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_codes(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _pack(counts: np.ndarray) -> bytes:
     return zlib.compress(counts.astype(np.int64).tobytes(), 1)
 
@@ -158,7 +169,7 @@ def _ask(order: int, ranges: int):
             {
                 "block": pa.array([docs["block"][0].as_py()] * len(full), pa.int64()),
                 "range": pa.array(full, pa.int64()),
-                "codes": pa.array([grams.codes[cuts[i] : cuts[i + 1]].tobytes() for i in full], pa.binary()),
+                "codes": pa.array([_pack_codes(grams.codes[cuts[i] : cuts[i + 1]]) for i in full], pa.binary()),
                 "counts": pa.array([_pack(counts[cuts[i] : cuts[i + 1]]) for i in full], pa.binary()),
             }
         )
@@ -168,7 +179,7 @@ def _ask(order: int, ranges: int):
 
 def _answer(asked: pa.Table) -> pa.Table:
     """For one hash range: the n-grams' counts over all blocks, in the order in which each block asked."""
-    codes = [np.frombuffer(codes.as_py(), np.uint64) for codes in asked["codes"]]
+    codes = [_unpack_codes(codes.as_py()) for codes in asked["codes"]]
     distinct, index = np.unique(np.concatenate(codes), return_inverse=True)
     counts = np.concatenate([_unpack(counts.as_py()) for counts in asked["counts"]])
     total = np.zeros(len(distinct), np.int64)
