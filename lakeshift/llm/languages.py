@@ -178,3 +178,16 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
         F.col("language.similarity").alias("score"),
         F.col("language.accepted").alias("accepted"),
     )
+
+
+def documents_in_known_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """The documents whose text is close to a language that the labelled ones show; columns stay as they are.
+
+    Texts that are null, have no letter, or are far from every language go.
+    Without any labelled text nothing is far, so only the first two kinds go.
+    """
+    model = fit_languages(docs, text, language)
+    if not model.languages:
+        return docs.where(has_letter(F.col(text)))
+    found = "_".join([*docs.columns, "language"])  # a name that no column has
+    return identify_languages(docs, model, text, found).where(F.col(f"`{found}`")["accepted"]).drop(found)

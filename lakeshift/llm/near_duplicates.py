@@ -316,3 +316,14 @@ def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles or more."""
     docs = spark.read.parquet(f"{table_dir}/documents.parquet")
     return near_duplicate_groups(docs, width=3, percent=85)
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id; columns stay as they are.
+
+    ``options`` go to :func:`near_duplicate_groups`.
+    """
+    groups = near_duplicate_groups(docs, id_column, text, **options)
+    copies = groups.where(~F.col("kept")).select(id_column).checkpoint()
+    copies = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
+    return docs.join(copies, id_column, "left_anti").select(docs.columns)
