@@ -172,62 +172,32 @@ def sequence_changes(
     order_by: Sequence[str] = ("__EVENT_TS", "seq"),
     first_n: int | None = None,
     number_col: str = "change_no",
-    hot_share: float = 1e-4,
-    hot_min_rows: int = 100_000,
 ) -> DataFrame:
     """Number each key's rows 1, 2, 3... in ``order_by`` order.
 
-    Ordinary keys are numbered by a window per key. A key with more than
-    ``max(hot_min_rows, hot_share * rows)`` rows is hot: at most
-    ``1 / hot_share`` keys can qualify, so the hot-key list is broadcast with
-    a proven bound. Hot keys are numbered over a range exchange that splits
-    each of them across many tasks (see ``number_split_keys``), so no task
-    ever holds a whole hot key. With ``first_n`` only the first n rows per
-    key are kept.
+    Rows are range partitioned on (keys, order), so a big key is spread over
+    consecutive partitions, and numbered per key within their partition. A key
+    that goes on from earlier partitions is shifted by its rows there. At most
+    one key crosses each partition boundary, so the table of shifts has no more
+    rows than there are partitions and is broadcast. The numbered rows are
+    checkpointed first: planned twice, the range exchange could deal them out
+    differently. With ``first_n`` only the first n rows per key are kept.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(hot_min_rows, int(total * hot_share))
-    hot = F.broadcast(counts.where(F.col("_n") > limit).select(*keys))
-    plain = df.join(hot, list(keys), "left_anti")
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    numbered = plain.withColumn(number_col, F.row_number().over(w).cast("long"))
-    split = number_split_keys(df.join(hot, list(keys), "left_semi"), keys, order_by, number_col)
-    out = numbered.unionByName(split)
-    if first_n is not None:
-        out = out.where(F.col(number_col) <= first_n)
-    return out
-
-
-def number_split_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    number_col: str = "change_no",
-) -> DataFrame:
-    """Number rows per key in order when single keys are too big for a task.
-
-    Rows are range partitioned on (keys, order), which splits a big key
-    across consecutive partitions. Rows are numbered within each
-    (partition, key) piece, and each piece is shifted by the row counts of
-    the same key's pieces in earlier partitions (a window over at most one
-    row per partition and key).
-    """
-    cols = df.columns
     ranged = df.repartitionByRange(*keys, *order_by).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order_by)))
-    pieces = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = pieces.select(
-        "_pid", *keys,
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*keys).orderBy("_pid")
-                             .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    joined = local.join(offsets, ["_pid", *keys])
-    return joined.select(*cols, (F.col("_local") + F.col("_before")).cast("long").alias(number_col))
+    within = Window.partitionBy("_pid", *keys).orderBy(*order_by)
+    local = ranged.withColumn("_local", F.row_number().over(within).cast("long")).checkpoint()
+    pieces = local.groupBy("_pid", *keys).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select(
+        F.col("_pid").alias("_shift_pid"), *[F.col(f"`{k}`").alias(f"_shift_{k}") for k in keys],
+        F.sum("_n").over(earlier).alias("_before"),
+    ).where(F.col("_before").isNotNull())
+    same = F.col("_pid") == F.col("_shift_pid")
+    for k in keys:
+        same = same & F.col(f"`{k}`").eqNullSafe(F.col(f"`_shift_{k}`"))
+    number = F.col("_local") + F.coalesce("_before", F.lit(0))
+    out = local.join(F.broadcast(shifts), same, "left").select(*df.columns, number.alias(number_col))
+    return out if first_n is None else out.where(F.col(number_col) <= first_n)
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:

@@ -20,19 +20,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
+    DoubleType,
+    FloatType,
     IntegerType,
     LongType,
+    ShortType,
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 
 _TYPES: dict[str, DataType] = {
     "long": LongType(),
     "int": IntegerType(),
+    "short": ShortType(),
     "string": StringType(),
+    "boolean": BooleanType(),
+    "float": FloatType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
 }
 
 SOURCE_SCHEMA = StructType([
@@ -191,11 +203,11 @@ def decode_envelopes(
 ) -> DataFrame:
     """Typed envelopes of one subject's records, read as its newest version.
 
-    Each record is parsed with the schema its id names, then projected onto
-    the newest row schema (fields a version lacks are NULL). Unknown schema
-    ids and bad frames raise. Adds ``schema_id``, ``op``, ``ts_ms``,
-    ``source`` and the row structs ``before`` and ``after`` to the record's
-    columns. Tombstones keep NULL envelope fields.
+    Each record is parsed once, with the newest row schema: the evolution
+    check has shown that it reads every older version, whose missing fields
+    are NULL. Unknown schema ids and bad frames raise. Adds ``schema_id``,
+    ``op``, ``ts_ms``, ``source`` and the row structs ``before`` and ``after``
+    to the record's columns. Tombstones keep NULL envelope fields.
 
     ``topics`` scopes the checks: records of other topics decode to NULL and
     never raise. The optimizer may evaluate these expressions before a topic
@@ -207,36 +219,16 @@ def decode_envelopes(
     body = frame_body(value, strict=False)
     sid = frame_schema_id(value)
 
-    def envelope(row: StructType) -> StructType:
-        return StructType([
-            StructField("before", row),
-            StructField("after", row),
-            StructField("source", SOURCE_SCHEMA),
-            StructField("op", StringType()),
-            StructField("ts_ms", LongType()),
-        ])
-
-    def project(env: Column, row: StructType, side: str) -> Column:
-        names = {f.name for f in row.fields}
-        r = env[side]
-        fields = [
-            (r[f.name] if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in newest.fields
-        ]
-        return F.when(r.isNotNull(), F.struct(*fields))
-
-    parsed = None
-    for v in versions:
-        env = F.from_json(body, envelope(v.row))
-        decoded = F.struct(
-            project(env, v.row, "before").alias("before"),
-            project(env, v.row, "after").alias("after"),
-            env["source"].alias("source"),
-            env["op"].alias("op"),
-            env["ts_ms"].alias("ts_ms"),
-        )
-        parsed = (F.when(sid == v.schema_id, decoded) if parsed is None
-                  else parsed.when(sid == v.schema_id, decoded))
+    envelope = StructType([
+        StructField("before", newest),
+        StructField("after", newest),
+        StructField("source", SOURCE_SCHEMA),
+        StructField("op", StringType()),
+        StructField("ts_ms", LongType()),
+    ])
+    known = F.when(sid.isin([v.schema_id for v in versions]), body)
+    # an array of one: the optimizer would parse again for every field of a plain struct
+    parsed = F.transform(F.array(known), lambda text: F.from_json(text, envelope))[0]
     out = records.withColumn("schema_id", sid).withColumn("_env", parsed)
     if strict:
         out = out.where(_valid_frame(value, sid, [v.schema_id for v in versions]))

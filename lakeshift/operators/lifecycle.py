@@ -108,26 +108,23 @@ def transition_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of each duration column, one row per transition.
 
-    The wide report is unpivoted to (transition, minutes) and aggregated with
-    ``percentile_approx``, a mergeable sketch, so partial aggregation happens
-    before the shuffle. ``accuracy`` 10000 bounds the rank error by n / 10000.
-    A transition without values keeps its row with n = 0 and NULL quantiles.
+    All duration columns are aggregated side by side with
+    ``percentile_approx``, a mergeable sketch, and the one result row is turned
+    into a row per transition, so an empty report has all rows too.
+    ``accuracy`` 10000 bounds the rank error by n / 10000. A transition
+    without values has n = 0 and NULL quantiles.
     """
-    long = lifecycle.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(name).alias("transition"), F.col(name).cast("long").alias("minutes"))
-                for name, _, _ in transitions
-            ])
-        ).alias("t")
-    ).select("t.transition", "t.minutes")
-    agg = long.groupBy("transition").agg(
-        F.count("minutes").alias("n"),
-        F.percentile_approx("minutes", list(quantiles), accuracy).alias("_q"),
-    )
-    return agg.select(
-        "transition", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
-    )
+    aggregates = []
+    for name, _, _ in transitions:
+        minutes = F.col(name).cast("long")
+        aggregates += [F.count(minutes).alias(f"{name}_n"),
+                       F.percentile_approx(minutes, list(quantiles), accuracy).alias(f"{name}_q")]
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("transition"), F.col(f"{name}_n").alias("n"),
+                 *[F.get(f"{name}_q", F.lit(i)).alias(q) for i, q in enumerate(names)])
+        for name, _, _ in transitions
+    ])
+    return lifecycle.agg(*aggregates).select(F.inline(rows))
 
 
 def status_paths(

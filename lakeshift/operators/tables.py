@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
@@ -221,13 +220,15 @@ def assign_ids(
     numbered within each partition, and shifted by the row counts of the
     partitions before them. Only the per-partition counts (one row per
     partition) meet in a global window; no row-level global window is used.
+    The sorted rows are checkpointed before they are counted and shifted:
+    planned twice, the range exchange could deal them out differently.
     """
     sorted_df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     numbered = sorted_df.select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)).checkpoint()
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -287,29 +288,18 @@ def find_orphans(
     child_table: str,
     child_key: str,
     seq_col: str = "seq",
-    broadcast_limit: int = 1_000_000,
 ) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent key.
 
-    The distinct foreign-key values are found first (partial aggregation, so
-    a value carried by a third of the rows sends one row per task), and
-    anti-joined with the distinct parent keys. The orphan values are then
-    counted: up to ``broadcast_limit`` of them are broadcast and the child
-    rows are filtered in place without a shuffle; beyond it the child rows
-    are joined by shuffle, with adaptive execution splitting a hot value.
+    The distinct foreign-key values are anti-joined with the parent keys first
+    (partial aggregation, so a value carried by a third of the rows sends one
+    row per task). The child rows are then joined with what is left; adaptive
+    execution broadcasts few orphan values and splits a frequent one.
     """
     keys = parent.select(F.col(pk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
     values = child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
-    orphan_values = values.join(keys, "_fk", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    n = orphan_values.count()
-    if n == 0:
-        orphan_values.unpersist()
-        matched = child.limit(0)
-    elif n <= broadcast_limit:
-        matched = child.join(F.broadcast(orphan_values), child[fk] == orphan_values["_fk"], "left_semi")
-    else:
-        orphan_values.unpersist()
-        matched = child.join(orphan_values, child[fk] == orphan_values["_fk"], "left_semi")
+    orphan_values = values.join(keys, "_fk", "left_anti")
+    matched = child.join(orphan_values, child[fk] == orphan_values["_fk"], "left_semi")
     return matched.select(
         F.lit(child_table).alias("child_table"),
         F.col(seq_col).alias("seq"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from lakeshift.functions.times import on_local_day
 from lakeshift.operators import history
 from lakeshift.operators.lifecycle import without_deletes
 from lakeshift.session import read_table, run_dir, use_utc
@@ -81,14 +82,18 @@ def explode_history(spark: SparkSession, table_dir: str) -> DataFrame:
 # -------------------------------------------------------------- the lake
 
 def archive_order_tables(
-    spark: SparkSession, table_dir: str, lake_root: str, tz: str = LAKE_ZONE
+    spark: SparkSession, table_dir: str, lake_root: str, tz: str = LAKE_ZONE, day: str | dt.date | None = None
 ) -> str:
     """Archive the order and item change tables into the day-partitioned lake
-    (local day of the connector time), as the lake connector does."""
-    lake_sink.archive_to_lake(_order_changes(spark, table_dir), lake_root, ORDERS_TOPIC,
-                              "__KAFKA_EVENT_TS", tz)
-    lake_sink.archive_to_lake(_item_changes(spark, table_dir), lake_root, ORDER_ITEMS_TOPIC,
-                              "__KAFKA_EVENT_TS", tz)
+    (local day of the connector time), as the lake connector does. With
+    ``day`` only that day is read and written."""
+    tables = ((ORDERS_TOPIC, _order_changes(spark, table_dir)), (ORDER_ITEMS_TOPIC, _item_changes(spark, table_dir)))
+    for topic, changes in tables:
+        if day is None:
+            lake_sink.archive_to_lake(changes, lake_root, topic, "__KAFKA_EVENT_TS", tz)
+        else:
+            rows = changes.where(on_local_day("__KAFKA_EVENT_TS", day, tz))
+            lake_sink.write_day(rows, lake_root, topic, day)
     return lake_root
 
 
@@ -130,13 +135,13 @@ def daily_order_history_run(
     """
     use_utc(spark)
     d = dt.date.fromisoformat(str(day))
-    pick = (F.col("lake_day") == F.lit(d))
-    orders = _lake_topic(spark, lake_root, ORDERS_TOPIC, row_schemas[0]).where(pick)
-    items = _lake_topic(spark, lake_root, ORDER_ITEMS_TOPIC, row_schemas[1]).where(pick)
-    rows = history_rows(orders, items)
-    lake_sink.write_day(rows, out_root, ORDERS_TOPIC, d, "parquet", mode="overwrite")
+    orders, items = (
+        lake_source.scan_day_parquet(spark, lake_root, topic, d, schema)
+        for topic, schema in zip((ORDERS_TOPIC, ORDER_ITEMS_TOPIC), row_schemas)
+    )
+    lake_sink.write_day(history_rows(orders, items), out_root, ORDERS_TOPIC, d, "parquet", mode="overwrite")
     written = lake_source.scan_day_parquet(spark, out_root, ORDERS_TOPIC, d)
-    lake_sink.replace_partitions(written.withColumn("load_date", F.lit(d)), table)
+    lake_sink.replace_partition(written, table, {"load_date": str(d)})
     return spark.table(table).where(F.col("load_date") == F.lit(d)).drop("load_date")
 
 
@@ -188,7 +193,7 @@ def daily_order_history(
     ``day`` and return the loaded day."""
     use_utc(spark)
     base, lake_root, out_root, table = _run_layout(spark, "daily_order_history")
-    archive_order_tables(spark, table_dir, lake_root)
+    archive_order_tables(spark, table_dir, lake_root, day=day)
     ensure_history_table(spark, table, f"{base}/warehouse")
     return daily_order_history_run(spark, lake_root, out_root, table, day)
 

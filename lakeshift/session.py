@@ -21,6 +21,20 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(
+    spark: SparkSession, table_dir: str, name: str, max_files: int | None = None
+) -> DataFrame:
+    """Table ``name`` as a file stream, whether it is one file or a folder of part files.
+
+    File streams take folders or patterns; the braces make the path a pattern
+    that matches the table alone.
+    """
+    reader = spark.readStream.schema(read_table(spark, table_dir, name).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(f"{table_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

@@ -140,15 +140,35 @@ def load_warehouse_day(
     return conformed
 
 
+def replace_partition(df: DataFrame, table: str, partition: dict[str, str]) -> None:
+    """Replace one partition of ``table`` by the rows of ``df``; all others stay.
+
+    ``df`` has the table's other columns, in their order. Without rows the
+    partition becomes empty.
+    """
+    spark = df.sparkSession
+    view = f"partition_rows_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    spec = ", ".join(f"{name} = '{value}'" for name, value in partition.items())
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def replace_partitions(df: DataFrame, table: str) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite).
+    """Replace the partitions of ``table`` that have rows in ``df``; all others stay.
 
     Columns are matched by position, partition columns last.
     """
-    (
-        df.write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"  # insertInto has no option for it
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def write_sorted_table(

@@ -15,22 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.operators import envelopes
-from lakeshift.session import run_dir, use_utc
+from lakeshift.session import run_dir, stream_table, use_utc
 from lakeshift.sources.lake import lake_schema, topic_path
-from lakeshift.sources.topics import RECORD_SCHEMA
 from lakeshift.specs import LAKE_ZONE, ORDER_CHANGE_COLUMNS, ORDERS_TOPIC, TOPIC_RECORD_COLUMNS
 from lakeshift.streaming import archive, live
 
 
-def table_stream(spark: SparkSession, table_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over one table stored as ``{table_dir}/{name}.parquet``."""
-    schema = spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        r = r.option("maxFilesPerTrigger", str(max_files))
-    return r.parquet(table_dir)
-
-
 def run_with_restart(start: Callable[[], StreamingQuery], restarts: int = 1) -> None:
     """Run a query to completion, then restart it from its checkpoint."""
     for _ in range(restarts + 1):
@@ -41,7 +31,7 @@ def stream_live_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The live orders table after streaming every order change."""
     base = run_dir(spark, "stream_live_table")
     run_with_restart(lambda: live.stream_live_table(
-        table_stream(spark, table_dir, "order_changes"), live.live_view("orders"),
+        stream_table(spark, table_dir, "order_changes"), live.live_view("orders"),
         f"{base}/live_orders", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/live_orders")
 
@@ -51,7 +41,7 @@ def stream_latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "stream_latest_state")
     run_with_restart(lambda: live.stream_latest_state(
-        table_stream(spark, table_dir, "legacy_order_changes").where(
+        stream_table(spark, table_dir, "legacy_order_changes").where(
             ~F.col("__op").eqNullSafe("d")),
         ["order_id"], ["seq"], f"{base}/state", f"{base}/checkpoint"))
     state = live.read_latest_state(spark, f"{base}/state", ["order_id"], ["seq"])
@@ -64,7 +54,7 @@ def stream_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
     live.use_rocksdb_state(spark)
     base = run_dir(spark, "stream_lifecycle")
     run_with_restart(lambda: live.stream_lifecycle(
-        table_stream(spark, table_dir, "order_changes"), f"{base}/report", f"{base}/checkpoint"))
+        stream_table(spark, table_dir, "order_changes"), f"{base}/report", f"{base}/checkpoint"))
     return live.read_lifecycle(spark, f"{base}/report")
 
 
@@ -77,7 +67,7 @@ def stream_resume(spark: SparkSession, table_dir: str) -> DataFrame:
     live.use_rocksdb_state(spark)
     base = run_dir(spark, "stream_resume")
     run_with_restart(lambda: live.stream_deduplicated(
-        table_stream(spark, table_dir, "order_changes"), CHANGE_IDENTITY, ["seq"],
+        stream_table(spark, table_dir, "order_changes"), CHANGE_IDENTITY, ["seq"],
         f"{base}/changes", f"{base}/checkpoint"))
     return live.read_deduplicated(spark, f"{base}/changes", CHANGE_IDENTITY, ["seq"]).select(
         *ORDER_CHANGE_COLUMNS)
@@ -91,7 +81,7 @@ def archive_changes_to_lake(spark: SparkSession, table_dir: str, tz: str = LAKE_
     """The orders topic archived from a stream into local-day folders."""
     use_utc(spark)
     base = run_dir(spark, "archive_changes_to_lake")
-    src = table_stream(spark, table_dir, "order_changes")
+    src = stream_table(spark, table_dir, "order_changes")
     run_with_restart(lambda: archive.stream_to_lake(
         src, f"{base}/lake", ORDERS_TOPIC, f"{base}/checkpoint", "__KAFKA_EVENT_TS", tz))
     return _read_lake(spark, f"{base}/lake", src)
@@ -103,23 +93,18 @@ def roll_lake_files(
     """The orders topic archived with files bounded by count and by hour."""
     use_utc(spark)
     base = run_dir(spark, "roll_lake_files")
-    src = table_stream(spark, table_dir, "order_changes")
+    src = stream_table(spark, table_dir, "order_changes")
     run_with_restart(lambda: archive.roll_lake_files(
         src, f"{base}/lake", ORDERS_TOPIC, f"{base}/checkpoint", "__KAFKA_EVENT_TS", tz,
         max_records=max_records))
     return _read_lake(spark, f"{base}/lake", src).drop("hour")
 
 
-def _record_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (spark.readStream.schema(RECORD_SCHEMA)
-            .option("pathGlobFilter", "topic_records.parquet").parquet(table_dir))
-
-
 def stream_topic(spark: SparkSession, table_dir: str, topic: str = "src_pg.public.users") -> DataFrame:
     """Every record of one topic consumed as a stream, across a restart."""
     base = run_dir(spark, "stream_topic")
     run_with_restart(lambda: live.append_to_table(
-        envelopes.select_topics(_record_stream(spark, table_dir), topics=[topic]).select(
+        envelopes.select_topics(stream_table(spark, table_dir, "topic_records"), topics=[topic]).select(
             *TOPIC_RECORD_COLUMNS),
         f"{base}/records", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/records").select(*TOPIC_RECORD_COLUMNS)
@@ -131,7 +116,7 @@ def stream_topics_by_pattern(
     """Every record of the topics whose whole name matches ``pattern``."""
     base = run_dir(spark, "stream_topics_by_pattern")
     run_with_restart(lambda: live.append_to_table(
-        envelopes.select_topics(_record_stream(spark, table_dir), pattern=pattern).select(
+        envelopes.select_topics(stream_table(spark, table_dir, "topic_records"), pattern=pattern).select(
             *TOPIC_RECORD_COLUMNS),
         f"{base}/records", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/records").select(*TOPIC_RECORD_COLUMNS)

@@ -77,25 +77,28 @@ def test_sequence_first_n(spark, small):
     assert firsts.select("order_id").distinct().count() == changes.select("order_id").distinct().count()
 
 
-def test_hot_keys_number_like_a_window(spark, odd):
+def test_numbers_like_a_window(spark, odd):
     from pyspark.sql import Window
 
     changes = read_table(spark, odd, "order_changes")
-    forced = cdc.sequence_changes(changes, hot_share=0.0, hot_min_rows=3)
     w = Window.partitionBy("order_id").orderBy("__EVENT_TS", "seq")
     plain = changes.withColumn("change_no", F.row_number().over(w).cast("long"))
     key = ["order_id", "seq", "change_no"]
-    a = sorted(map(tuple, forced.select(*key).collect()))
-    b = sorted(map(tuple, plain.select(*key).collect()))
-    assert a == b
-
-
-def test_one_key_with_most_rows_is_split(spark):
-    rows = [(1, i, i) for i in range(3000)] + [(2, 0, 0), (2, 1, 1)]
-    df = spark.createDataFrame(rows, "order_id bigint, __EVENT_TS bigint, seq bigint").repartition(4)
-    out = cdc.sequence_changes(df, hot_share=0.1, hot_min_rows=10)
-    got = {(r.order_id, r.seq): r.change_no for r in out.collect()}
-    assert all(got[(1, i)] == i + 1 for i in range(3000))
-    assert got[(2, 0)] == 1 and got[(2, 1)] == 2
-    plan = cdc.number_split_keys(df, ["order_id"], ["__EVENT_TS", "seq"])._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
+    a = sorted(map(tuple, cdc.sequence_changes(changes).select(*key).collect()))
+    assert a == sorted(map(tuple, plain.select(*key).collect()))
+
+
+def test_a_million_wide_rows_of_few_keys(spark):
+    n = 1_000_000
+    df = spark.range(n, numPartitions=8).selectExpr(
+        "CASE WHEN id % 10 < 7 THEN 1 WHEN id % 10 < 9 THEN NULL ELSE id END AS order_id",
+        "id * 7919 % 1000003 AS __EVENT_TS", "id AS seq", "md5(string(id)) AS note", "id % 5 AS kind")
+    out = cdc.sequence_changes(df)
+    per_key = out.groupBy("order_id").agg(
+        F.count("*").alias("n"), F.countDistinct("change_no").alias("numbers"), F.max("change_no").alias("last"))
+    assert out.count() == n
+    assert per_key.where("n <> numbers OR n <> last").count() == 0
+    assert out.where("order_id = 1").agg(F.corr("change_no", "__EVENT_TS")).first()[0] > 0.999
+
+    ids = tables.assign_ids(df, ["__EVENT_TS", "seq"])
+    assert ids.agg(F.countDistinct("surrogate_id"), F.min("surrogate_id"), F.max("surrogate_id")).first() == (n, 1, n)

@@ -63,9 +63,6 @@ def test_orphans_ignore_null_keys(spark):
     got = sorted(tuple(r) for r in tables.find_orphans(
         child, parent, "customer_id", "customer_id", "orders", "order_id").collect())
     assert got == [("orders", 102, 3, "customer_id", 11), ("orders", 103, 4, "customer_id", 11)]
-    many = tables.find_orphans(child, parent, "customer_id", "customer_id", "orders", "order_id",
-                               broadcast_limit=0)
-    assert sorted(tuple(r) for r in many.collect()) == got
 
 
 TARGET = StructType([
