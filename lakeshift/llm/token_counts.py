@@ -63,7 +63,10 @@ class PartCounter:
             self.known.update(zip(parts, counts.tolist(), strict=True))
 
 
-part_counter = lru_cache(maxsize=2)(PartCounter)
+@lru_cache(maxsize=2)
+def part_counter(definition: bytes) -> PartCounter:
+    """The counter of a Python worker, shared by its tasks."""
+    return PartCounter(definition)
 
 
 def balanced_batches(texts: Iterator[str], batch_chars: int = BATCH_CHARS) -> Iterator[tuple[list[int], list[list[str]]]]:
