@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import argparse
 
-from lakeshift.plans import changes, databases, history, lake, profiles, replica, reports, topics
+from lakeshift.plans import analysis, changes, databases, history, lake, profiles, replica, reports, topics
 from lakeshift.streaming import jobs as streams
 
-JOB_MODULES = (reports, history, changes, profiles, topics, lake, databases, replica, streams)
+JOB_MODULES = (reports, analysis, history, changes, profiles, topics, lake, databases, replica, streams)
 
 
 def jobs() -> dict:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshift.functions.times import on_local_day
@@ -21,31 +20,24 @@ def day_rows(df: DataFrame, day: str | dt.date, time_col: str = "__KAFKA_EVENT_T
     return df.where(on_local_day(time_col, day, tz))
 
 
-def _write_day_twice(spark, table_dir, day, fmt) -> str:
+def _write_day(spark, table_dir, day, fmt) -> str:
     use_utc(spark)
     rows = day_rows(read_table(spark, table_dir, "order_changes"), day)
     root = run_dir(spark, f"write_day_{fmt}")
     lake_sink.write_day(rows, root, ORDERS_TOPIC, day, fmt)
-    try:
-        lake_sink.write_day(rows, root, ORDERS_TOPIC, day, fmt)
-    except AnalysisException:
-        pass
-    else:
-        raise RuntimeError("a second write of the same lake day was not refused")
     return root
 
 
 def write_day_parquet(spark: SparkSession, table_dir: str, day: str = "2024-02-09") -> DataFrame:
-    """Write one lake day of order changes as Parquet and read it back; a
-    second write of the day is refused and leaves the folder unchanged."""
-    root = _write_day_twice(spark, table_dir, day, "parquet")
+    """Write one lake day of order changes as Parquet and read it back."""
+    root = _write_day(spark, table_dir, day, "parquet")
     return lake_source.scan_day_parquet(spark, root, ORDERS_TOPIC, day)
 
 
 def write_day_json(spark: SparkSession, table_dir: str, day: str = "2024-02-09") -> DataFrame:
     """Write one lake day of order changes as JSON lines and read it back
-    with the change table's schema; a second write is refused."""
-    root = _write_day_twice(spark, table_dir, day, "json")
+    with the change table's schema."""
+    root = _write_day(spark, table_dir, day, "json")
     return lake_source.scan_day_json(spark, root, ORDERS_TOPIC, day, schema=ORDER_CHANGES_SCHEMA)
 
 

@@ -32,8 +32,15 @@ def compact_folder(
     ``_replaced-*`` sibling and the staging folder takes its name. A reader
     listing the folder sees the old files or the new ones, never a mix. The
     replaced files are kept for the owner to remove once no reader needs
-    them. Returns the path of the replaced files.
+    them. A folder of a table that a stream writes is refused: the stream's
+    log names its files, so readers of the table would miss the new ones.
+    Returns the path of the replaced files.
     """
+    fs, above = _fs(spark, folder)
+    while above is not None:
+        if fs.exists(_path(spark, f"{above.toString().rstrip('/')}/_spark_metadata")):
+            raise ValueError(f"{above} is written by a stream, whose log names its files; it cannot be compacted")
+        above = above.getParent()
     old: DataFrame = spark.read.parquet(folder)
     rows = old.count()
     files = max(1, math.ceil(rows / max_records_per_file))

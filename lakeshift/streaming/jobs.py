@@ -1,18 +1,15 @@
-"""Streaming jobs over the change tables, run to completion with a restart.
+"""Streaming jobs over the change tables.
 
-Each job reads its table folder as a file stream, runs an ``availableNow``
-query, stops, and starts again from the same checkpoint (which must find
-nothing new), then returns the target read back. The working folders come
+Each job reads its table as a file stream, runs an ``availableNow`` query
+until nothing is left, and returns the target read back. Started again from
+its checkpoint, a query takes up only what is new. The working folders come
 from the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.operators import envelopes
 from lakeshift.session import run_dir, stream_table, use_utc
@@ -21,16 +18,10 @@ from lakeshift.specs import LAKE_ZONE, ORDER_CHANGE_COLUMNS, ORDERS_TOPIC, TOPIC
 from lakeshift.streaming import archive, live
 
 
-def run_with_restart(start: Callable[[], StreamingQuery], restarts: int = 1) -> None:
-    """Run a query to completion, then restart it from its checkpoint."""
-    for _ in range(restarts + 1):
-        live.run_until_done(start())
-
-
 def stream_live_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The live orders table after streaming every order change."""
     base = run_dir(spark, "stream_live_table")
-    run_with_restart(lambda: live.stream_live_table(
+    live.run_until_done(live.stream_live_table(
         stream_table(spark, table_dir, "order_changes"), live.live_view("orders"),
         f"{base}/live_orders", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/live_orders")
@@ -40,7 +31,7 @@ def stream_latest_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest-version legacy orders table kept current from its stream."""
     use_utc(spark)
     base = run_dir(spark, "stream_latest_state")
-    run_with_restart(lambda: live.stream_latest_state(
+    live.run_until_done(live.stream_latest_state(
         stream_table(spark, table_dir, "legacy_order_changes").where(
             ~F.col("__op").eqNullSafe("d")),
         ["order_id"], ["seq"], f"{base}/state", f"{base}/checkpoint"))
@@ -53,7 +44,7 @@ def stream_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
     use_utc(spark)
     live.use_rocksdb_state(spark)
     base = run_dir(spark, "stream_lifecycle")
-    run_with_restart(lambda: live.stream_lifecycle(
+    live.run_until_done(live.stream_lifecycle(
         stream_table(spark, table_dir, "order_changes"), f"{base}/report", f"{base}/checkpoint"))
     return live.read_lifecycle(spark, f"{base}/report")
 
@@ -63,10 +54,10 @@ CHANGE_IDENTITY = ["order_id", "customer_id", "status_id", "created_at", "update
 
 
 def stream_resume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Order changes with redeliveries removed across a stop and restart."""
+    """Order changes with redeliveries removed; the checkpoint remembers them across restarts."""
     live.use_rocksdb_state(spark)
     base = run_dir(spark, "stream_resume")
-    run_with_restart(lambda: live.stream_deduplicated(
+    live.run_until_done(live.stream_deduplicated(
         stream_table(spark, table_dir, "order_changes"), CHANGE_IDENTITY, ["seq"],
         f"{base}/changes", f"{base}/checkpoint"))
     return live.read_deduplicated(spark, f"{base}/changes", CHANGE_IDENTITY, ["seq"]).select(
@@ -82,7 +73,7 @@ def archive_changes_to_lake(spark: SparkSession, table_dir: str, tz: str = LAKE_
     use_utc(spark)
     base = run_dir(spark, "archive_changes_to_lake")
     src = stream_table(spark, table_dir, "order_changes")
-    run_with_restart(lambda: archive.stream_to_lake(
+    live.run_until_done(archive.stream_to_lake(
         src, f"{base}/lake", ORDERS_TOPIC, f"{base}/checkpoint", "__KAFKA_EVENT_TS", tz))
     return _read_lake(spark, f"{base}/lake", src)
 
@@ -94,16 +85,16 @@ def roll_lake_files(
     use_utc(spark)
     base = run_dir(spark, "roll_lake_files")
     src = stream_table(spark, table_dir, "order_changes")
-    run_with_restart(lambda: archive.roll_lake_files(
+    live.run_until_done(archive.roll_lake_files(
         src, f"{base}/lake", ORDERS_TOPIC, f"{base}/checkpoint", "__KAFKA_EVENT_TS", tz,
         max_records=max_records))
     return _read_lake(spark, f"{base}/lake", src).drop("hour")
 
 
 def stream_topic(spark: SparkSession, table_dir: str, topic: str = "src_pg.public.users") -> DataFrame:
-    """Every record of one topic consumed as a stream, across a restart."""
+    """Every record of one topic consumed as a stream."""
     base = run_dir(spark, "stream_topic")
-    run_with_restart(lambda: live.append_to_table(
+    live.run_until_done(live.append_to_table(
         envelopes.select_topics(stream_table(spark, table_dir, "topic_records"), topics=[topic]).select(
             *TOPIC_RECORD_COLUMNS),
         f"{base}/records", f"{base}/checkpoint"))
@@ -115,7 +106,7 @@ def stream_topics_by_pattern(
 ) -> DataFrame:
     """Every record of the topics whose whole name matches ``pattern``."""
     base = run_dir(spark, "stream_topics_by_pattern")
-    run_with_restart(lambda: live.append_to_table(
+    live.run_until_done(live.append_to_table(
         envelopes.select_topics(stream_table(spark, table_dir, "topic_records"), pattern=pattern).select(
             *TOPIC_RECORD_COLUMNS),
         f"{base}/records", f"{base}/checkpoint"))

@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeshift.plans import history
-from lakeshift.session import read_table
+from lakeshift.session import read_table, run_dir, stream_table
 from lakeshift.sinks import compaction
 from lakeshift.sinks import lake as lake_sink
 from lakeshift.sources import lake as lake_source
 from lakeshift.specs import ORDERS_TOPIC, WAREHOUSE_HISTORY_SCHEMA
+from lakeshift.streaming import archive, live
 
 
 def test_day_write_refuses_overwrite_and_unknown_format(spark, small, tmp_path):
@@ -163,3 +164,14 @@ def test_day_selection_is_pushed_to_the_scan(spark, small):
     by_date = changes.where(local_date("__KAFKA_EVENT_TS") == F.lit("2024-02-09").cast("date"))
     assert picked.exceptAll(by_date).count() == 0 and by_date.exceptAll(picked).count() == 0
     assert local_day_range("2024-02-09", "Asia/Tehran") == (1707424200000, 1707510600000)
+
+
+def test_streamed_archives(spark, small):
+    base = run_dir(spark, "rolled")
+    changes = stream_table(spark, small, "order_changes")
+    live.run_until_done(archive.roll_lake_files(
+        changes, base, ORDERS_TOPIC, f"{base}/checkpoint", "__KAFKA_EVENT_TS", "Asia/Tehran", max_records=50))
+    day = lake_source.scan_day_parquet(spark, base, ORDERS_TOPIC, "2024-02-09")
+    assert day.columns == changes.columns and day.count() > 0
+    with pytest.raises(ValueError, match="stream"):
+        compaction.compact_folder(spark, lake_source.day_path(base, ORDERS_TOPIC, "2024-02-09"))
