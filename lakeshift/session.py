@@ -56,6 +56,25 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it does not exist."""
+    files, folder = _hadoop_path(spark, path)
+    if not files.exists(folder):
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(folder) if entry.isDirectory()]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote folder ``path`` has finished."""
+    files, marker = _hadoop_path(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/lakeshift/{job}-{uuid.uuid4().hex[:12]}"

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.operators import cdc, lifecycle, tables
+from lakeshift.session import is_complete, subfolders
 
 BATCH_COLUMN = "batch_id"
+#: Batches after which a log is folded into a base; readers read at most this many and the base.
+FOLD_EVERY = 50
 
 
 def run_until_done(query: StreamingQuery) -> None:
@@ -76,18 +79,52 @@ def stream_batch_log(
     checkpoint: str,
     output_mode: str = "append",
     available_now: bool = True,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """``foreachBatch`` writer: each batch is reduced and logged by batch id."""
+    """``foreachBatch`` writer: each batch is reduced and logged by batch id.
+
+    ``fold`` reduces the log to the rows that readers need; see
+    :func:`fold_batch_log`.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_log(reduce(batch), batch_id, target)
+        if fold is not None and (batch_id + 1) % FOLD_EVERY == 0:
+            fold_batch_log(batch.sparkSession, target, fold, batch_id)
 
     w = sdf.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return _trigger(w.foreachBatch(handle), available_now, None).start()
 
 
+def fold_batch_log(
+    spark: SparkSession, target: str, fold: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Reduce all batches up to ``batch_id`` into a base, which readers take in their place.
+
+    A base counts once it is complete, and the batches stay, so a failure at
+    any point loses nothing. The owner may remove batches that a base covers.
+    """
+    base = fold(read_batch_log(spark, target))
+    base.write.mode("overwrite").parquet(f"{target}/{BASES}/{batch_id}")
+
+
+BASES = "_bases"
+
+
 def read_batch_log(spark: SparkSession, target: str) -> DataFrame:
-    """All logged batches, with their ``batch_id``."""
-    return spark.read.parquet(target)
+    """The newest base and all later batches, with their ``batch_id``."""
+    complete = [int(name) for name in subfolders(spark, f"{target}/{BASES}")
+                if is_complete(spark, f"{target}/{BASES}/{name}")]
+    if not complete:
+        return spark.read.option("mergeSchema", "true").parquet(target)
+    last = max(complete)
+    log = spark.read.parquet(f"{target}/{BASES}/{last}")
+    later = [name for name in subfolders(spark, target)
+             if name.startswith(f"{BATCH_COLUMN}=") and int(name.split("=")[1]) > last]
+    if later:
+        batches = spark.read.option("basePath", target).option("mergeSchema", "true").parquet(
+            *[f"{target}/{name}" for name in later])
+        log = log.unionByName(batches, allowMissingColumns=True)
+    return log
 
 
 # ------------------------------------------------------- latest state
@@ -106,7 +143,7 @@ def stream_latest_state(
     row with a lower ``order_by`` never replaces a newer one."""
     return stream_batch_log(
         sdf, lambda b: cdc.latest_by_key(b, keys, order_by), target, checkpoint,
-        available_now=available_now,
+        available_now=available_now, fold=lambda log: cdc.latest_by_key(log, keys, order_by),
     )
 
 
@@ -137,7 +174,8 @@ def stream_lifecycle(
     """
     wide = lifecycle.pivot_milestones_millis(lifecycle.without_deletes(sdf), keys)
     return stream_batch_log(wide, lambda b: b, target, checkpoint,
-                            output_mode="update", available_now=available_now)
+                            output_mode="update", available_now=available_now,
+                            fold=lambda log: cdc.latest_by_key(log, keys, [BATCH_COLUMN]))
 
 
 def read_lifecycle(
@@ -183,7 +221,8 @@ def stream_deduplicated(
                  F.struct(*[F.col(c) for c in order_by])).alias("_row")
     ).select(*[F.col(f"_row.`{c}`").alias(c) for c in cols])
     return stream_batch_log(agg, lambda b: b, target, checkpoint,
-                            output_mode="update", available_now=available_now)
+                            output_mode="update", available_now=available_now,
+                            fold=lambda log: cdc.earliest_by_key(log, identity, order_by))
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -149,3 +149,19 @@ def test_topic_subscriptions_match_whole_names(spark, odd, tmp_path):
     want = records.where(F.col("topic").isin("src_pg.public.users", "src_pg.public.vendor"))
     assert_same_bag(spark.table("by_pattern").collect(), want.collect())
     assert_same_bag(spark.table("by_list").collect(), want.collect())
+
+
+def test_a_long_log_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "FOLD_EVERY", 3)
+    source, target = str(tmp_path / "in"), str(tmp_path / "state")
+    schema = "id bigint, value string, seq bigint"
+    for i in range(8):
+        spark.createDataFrame([(i % 2, f"v{i}", i), (9, "late", -i)], schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    live.run_until_done(live.stream_latest_state(stream, ["id"], ["seq"], target, str(tmp_path / "checkpoint")))
+    read = lambda: {r.id: r.seq for r in live.read_latest_state(spark, target, ["id"], ["seq"]).collect()}
+    assert read() == {0: 6, 1: 7, 9: 0}
+    log = live.read_batch_log(spark, target)
+    assert len({f.rsplit("/", 2)[1] for f in log.inputFiles()}) == 3  # the base up to batch 5, batches 6 and 7
+    (tmp_path / "state" / "_bases" / "5" / "_SUCCESS").unlink()  # as if folding had been cut off
+    assert read() == {0: 6, 1: 7, 9: 0}
