@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 import pytest
-from conftest import COLUMNS, invented_words
+from corpora import COLUMNS, invented_words
 from pyspark.sql import functions as F
 
 from lakeshift.llm import importance, language_model, languages, licenses, quality_rules

@@ -1,5 +1,5 @@
 import pytest
-from conftest import invented_words
+from corpora import invented_words
 
 import corpus_pipeline
 
