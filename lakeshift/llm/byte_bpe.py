@@ -26,7 +26,8 @@ def encoder(ranks: bytes):
                 parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in safe_parts(text.as_py() or "")]
                 ids.extend(parts)
                 ends.append(ends[-1] + sum(map(len, parts)))
-            values = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
+            values = np.concatenate([np.zeros(0, np.int32), *ids], dtype=np.int32, casting="unsafe")
+            ids.clear()  # the batch's ids are held once while they are sent
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
     return F.arrow_udf(encode, ArrayType(IntegerType()))
