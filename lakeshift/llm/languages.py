@@ -95,7 +95,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from about ``texts_per_language`` whole texts of each language, chosen by hash.
 
-    Rows without a language, or without a letter in their text, are left out.
+    Copies of a text count once, so a text with many copies cannot make the
+    sample large. Rows without a language, or without a letter in their text,
+    are left out.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where(
         F.col("language").isNotNull() & has_letter(F.col("text"))
@@ -105,7 +107,7 @@ def fit_languages(
     for name, n in counts.items():
         share = int(min(1, texts_per_language / n) * 10**9)
         chosen = chosen | ((F.col("language") == name) & (F.pmod(F.xxhash64("text"), F.lit(10**9)) < share))
-    sample = labelled.where(chosen).toArrow().sort_by([("language", "ascending"), ("text", "ascending")])
+    sample = labelled.where(chosen).distinct().toArrow().sort_by([("language", "ascending"), ("text", "ascending")])
     texts = sample["text"].combine_chunks()
     if not len(texts):
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(0))

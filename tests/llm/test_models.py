@@ -69,6 +69,13 @@ def test_held_out_languages_are_found(spark, two_languages, no_docs):
     assert languages.documents_in_known_languages(two_languages).count() == 120
 
 
+def test_copies_do_not_grow_the_sample(two_languages):
+    copies = two_languages.where("doc_id = 3").crossJoin(two_languages.sparkSession.range(5000)).drop("id")
+    model = languages.fit_languages(two_languages.unionByName(copies), texts_per_language=10_000)
+    plain = languages.fit_languages(two_languages, texts_per_language=10_000)
+    assert (model.centroids == plain.centroids).all()
+
+
 def test_signals_match_plain_counts(docs, texts):
     for row in docs.select("doc_id", quality_rules.text_signals(F.col("text")).alias("s")).collect():
         text = texts[row.doc_id] or ""
