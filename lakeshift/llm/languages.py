@@ -3,7 +3,9 @@
 A text is a normalised TF-IDF vector over hashed byte n-grams. The labelled
 texts of each language are clustered, so that kinds of text that differ within
 a language get centroids of their own; a text takes the language of the
-centroid with the largest cosine, and is rejected if even that one is far.
+centroid with the largest cosine, and is rejected if even that one is far. How
+far is too far is measured on held-out texts and their beginnings, since a
+short text has a small cosine in its own language too.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +26,23 @@ TEXTS_PER_LANGUAGE = 500
 CENTROIDS_PER_LANGUAGE = 3
 DIMENSIONS = 2**13
 GRAM_BYTES = (2, 3)
-#: A text farther from its centroid than this share of the learned texts' smallest cosine is rejected.
-REJECTION_MARGIN = 0.1
+#: A text is rejected below this share of the cosine that all but ``FAR_SHARE`` of its language's texts reach.
+REJECTION_MARGIN = 0.8
+FAR_SHARE = 0.01
+#: Characters of the beginnings that stand for short texts.
+BEGINNINGS = (2, 4, 8, 16, 32, 64, 128, 256, 512, 1024)
+#: Cosines that a limit is drawn from, at least.
+LEAST_COSINES = 20
 UNKNOWN = "und"
 
 _ROWS_AT_ONCE = 256
+_SIZE_CLASSES = DIMENSIONS.bit_length()
 _PLAIN = LOWER.copy()
 _PLAIN[[c for c in range(128) if not chr(c).isalpha()]] = 32
 
 
 class LanguageModel(NamedTuple):
-    """Languages and centroids, one line each; n-gram weights; each centroid's smallest accepted cosine."""
+    """Languages and centroids, one line each; n-gram weights; each centroid's smallest accepted cosine by size class."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -86,6 +95,46 @@ def _clusters(vectors: np.ndarray, k: int, turns: int = 10) -> np.ndarray:
     return centres
 
 
+def _size_classes(vectors: np.ndarray) -> np.ndarray:
+    """The binary order of magnitude of each text's number of different n-grams."""
+    return np.log2(np.maximum((vectors > 0).sum(axis=1), 1)).astype(int)
+
+
+def _held_out_cosines(texts: pa.Array, vectors: np.ndarray, weights: np.ndarray, k: int) -> list[np.ndarray]:
+    """For each size class, the cosines of one language's texts and their beginnings to centroids of its other half."""
+    if len(texts) < 2:
+        return [np.zeros(0)] * _SIZE_CLASSES
+    even = np.arange(len(texts)) % 2 == 0
+    centres = [_clusters(vectors[~even], k), _clusters(vectors[even], k)]
+    classes, cosines = [], []
+    for length in (None, *BEGINNINGS):
+        for i in range(0, len(texts), _ROWS_AT_ONCE):
+            rows = slice(i, i + _ROWS_AT_ONCE)
+            if length is None:
+                part = vectors[rows]
+            else:
+                part = _vectors(pc.utf8_slice_codeunits(texts[rows], 0, length), weights)
+            near = np.where(even[rows], (part @ centres[0].T).max(axis=1), (part @ centres[1].T).max(axis=1))
+            some = part.any(axis=1)
+            classes.append(_size_classes(part)[some])
+            cosines.append(near[some])
+    classes, cosines = np.concatenate(classes), np.concatenate(cosines)
+    return [cosines[classes == c] for c in range(_SIZE_CLASSES)]
+
+
+def _limits(own: list[np.ndarray], every: list[np.ndarray]) -> np.ndarray:
+    """The smallest accepted cosine of each size class.
+
+    A class that the language has too few texts of is judged by those of every
+    language, and one that is rare there too by the next smaller class.
+    """
+    limits = [0.0]
+    for cosines, pooled in zip(own, every):
+        cosines = cosines if len(cosines) >= LEAST_COSINES else pooled
+        limits.append(REJECTION_MARGIN * np.quantile(cosines, FAR_SHARE) if len(cosines) >= LEAST_COSINES else limits[-1])
+    return np.array(limits[1:])
+
+
 def fit_languages(
     labelled: DataFrame,
     text: str = "text",
@@ -110,11 +159,12 @@ def fit_languages(
     sample = labelled.where(chosen).distinct().toArrow().sort_by([("language", "ascending"), ("text", "ascending")])
     texts = sample["text"].combine_chunks()
     if not len(texts):
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros(0))
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros((0, _SIZE_CLASSES)))
     parts = [gram_counts(texts.slice(i, _ROWS_AT_ONCE)) for i in range(0, len(texts), _ROWS_AT_ONCE)]
     weights = np.log((1 + len(texts)) / (1 + sum((part > 0).sum(axis=0) for part in parts))) + 1
-    vectors = _unit(np.vstack(parts) * weights.astype(np.float32))
-    languages, centroids, least = [], [], []
+    weights = weights.astype(np.float32)
+    vectors = _unit(np.vstack(parts) * weights)
+    languages, centroids, cosines = [], [], []
     of_row = np.array(sample["language"].to_pylist())
     for name in sorted(counts):
         own = vectors[of_row == name]
@@ -122,8 +172,10 @@ def fit_languages(
             centres = _clusters(own, centroids_per_language)
             languages += [name] * len(centres)
             centroids.append(centres)
-            least += [REJECTION_MARGIN * (own @ centres.T).max(axis=1).min()] * len(centres)
-    return LanguageModel(languages, np.vstack(centroids), weights.astype(np.float32), np.array(least))
+            cosines.append(_held_out_cosines(texts.filter(pa.array(of_row == name)), own, weights, centroids_per_language))
+    every = [np.concatenate(of_class) for of_class in zip(*cosines)]
+    least = [np.tile(_limits(own, every), (len(centres), 1)) for own, centres in zip(cosines, centroids)]
+    return LanguageModel(languages, np.vstack(centroids), weights, np.vstack(least))
 
 
 def has_letter(text: Column) -> Column:
@@ -136,16 +188,18 @@ def identifier(model: LanguageModel):
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = []
+            found, classes = [], [np.zeros(0, int)]
             for a, b in chunks(texts):
                 for i in range(a, b, _ROWS_AT_ONCE):
-                    rows = texts.slice(i, min(b - i, _ROWS_AT_ONCE))
-                    found.append(_vectors(rows, model.weights) @ model.centroids.T)
+                    vectors = _vectors(texts.slice(i, min(b - i, _ROWS_AT_ONCE)), model.weights)
+                    found.append(vectors @ model.centroids.T)
+                    classes.append(_size_classes(vectors))
             cosines = np.vstack([np.zeros((0, len(model.languages))), *found])
             best = cosines.argmax(axis=1)
             similarity = np.clip(cosines[np.arange(len(best)), best], 0, 1)
+            accepted = (similarity > 0) & (similarity >= model.least[best, np.concatenate(classes)])
             yield pa.StructArray.from_arrays(
-                [pa.array(np.array(model.languages)[best]), pa.array(similarity, pa.float64()), pa.array(similarity >= model.least[best])],
+                [pa.array(np.array(model.languages)[best]), pa.array(similarity, pa.float64()), pa.array(accepted)],
                 names=["lang", "similarity", "accepted"],
             )
 

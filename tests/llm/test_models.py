@@ -69,6 +69,23 @@ def test_held_out_languages_are_found(spark, two_languages, no_docs):
     assert languages.documents_in_known_languages(two_languages).count() == 120
 
 
+def test_paragraphs_of_other_languages_are_rejected(spark, two_languages):
+    others = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+        "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i "
+        "sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di "
+        "coscienza e devono agire gli uni verso gli altri in spirito di fratellanza.",
+    ]
+    odd = spark.createDataFrame([(900, "Xyq wxyq, qyx!", "aa", "s", 0)], COLUMNS)  # made up, with a wrong label
+    model = languages.fit_languages(two_languages.unionByName(odd))
+    texts = spark.createDataFrame([(i, text) for i, text in enumerate(others)], "doc_id bigint, text string")
+    assert languages.identify_languages(texts, model).where("language.accepted").count() == 0
+    short = two_languages.withColumn("text", F.substring("text", 1, 40))
+    assert languages.identify_languages(short, model).where("language.accepted").count() >= 118
+
+
 def test_copies_do_not_grow_the_sample(two_languages):
     copies = two_languages.where("doc_id = 3").crossJoin(two_languages.sparkSession.range(5000)).drop("id")
     model = languages.fit_languages(two_languages.unionByName(copies), texts_per_language=10_000)
