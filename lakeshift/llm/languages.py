@@ -144,14 +144,16 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from about ``texts_per_language`` whole texts of each language, chosen by hash.
 
-    Copies of a text count once, so a text with many copies cannot make the
-    sample large. Rows without a language, or without a letter in their text,
+    Copies of a text count once, both for a language's number of texts and in
+    the sample, so a text with many copies makes the sample neither large nor
+    small. Rows without a language, or without a letter in their text,
     are left out.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where(
         F.col("language").isNotNull() & has_letter(F.col("text"))
     )
-    counts = {row["language"]: row["n"] for row in labelled.groupBy("language").agg(F.count("*").alias("n")).collect()}
+    different = labelled.select("language", F.xxhash64("text").alias("hash")).distinct()
+    counts = {row["language"]: row["n"] for row in different.groupBy("language").agg(F.count("*").alias("n")).collect()}
     chosen = F.lit(False)
     for name, n in counts.items():
         share = int(min(1, texts_per_language / n) * 10**9)

@@ -93,6 +93,14 @@ def test_copies_do_not_grow_the_sample(two_languages):
     assert (model.centroids == plain.centroids).all()
 
 
+def test_copies_do_not_shrink_the_sample(two_languages):
+    copies = two_languages.where("doc_id = 3").crossJoin(two_languages.sparkSession.range(5000)).drop("id")
+    model = languages.fit_languages(two_languages.unionByName(copies), texts_per_language=30)
+    plain = languages.fit_languages(two_languages, texts_per_language=30)
+    assert model.languages == plain.languages and set(model.languages) == {"aa", "bb"}
+    assert (model.centroids == plain.centroids).all()
+
+
 def test_signals_match_plain_counts(docs, texts):
     for row in docs.select("doc_id", quality_rules.text_signals(F.col("text")).alias("s")).collect():
         text = texts[row.doc_id] or ""
