@@ -149,3 +149,23 @@ def test_license_lines_are_found(spark):
     docs = spark.createDataFrame(list(lines.items()), "doc_id bigint, text string")
     found = {r.doc_id: [m.license for m in r.m] for r in docs.select("doc_id", licenses.license_matches(F.col("text")).alias("m")).collect()}
     assert found == {1: ["MIT"], 2: ["Apache-2.0", "proprietary"], 3: [], 4: [], 5: [], 6: []}
+
+
+def test_license_texts_are_found_anywhere(spark):
+    """The texts around the licences are made up."""
+    whole = {name: (licenses._TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD", "Apache-2.0")}
+    texts = {
+        1: "This project is released under the MIT License.",
+        2: "Copyright 2024 Acme Ltd. All rights reserved.",
+        3: "Some code.\nLicensed under the Apache License,\n  Version 2.0.\nMore code.",
+        4: "Copyright 2024 Acme Ltd.\n\n" + whole["MIT"].replace("AUTHORS OR COPYRIGHT HOLDERS", "ACME COMPANY"),
+        5: "# " + whole["BSD"].replace("\n", "\n# "),
+        6: whole["Apache-2.0"],
+        7: "Licensed under the Apache Software License, Version 2.0",
+        8: "The software is sold without any license, and all persons have rights to use the above copy.",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: r.m for r in docs.select("doc_id", licenses.license_matches(F.col("text")).alias("m")).collect()}
+    assert {i: {m.license for m in found[i]} for i in texts} == {
+        1: {"MIT"}, 2: {"proprietary"}, 3: {"Apache-2.0"}, 4: {"MIT"}, 5: {"BSD"}, 6: {"Apache-2.0"}, 7: {"Apache-2.0"}, 8: set()}
+    assert [m.line for m in found[3]] == ["Licensed under the Apache License,\n  Version 2.0."]
