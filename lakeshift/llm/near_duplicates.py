@@ -321,9 +321,16 @@ def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id; columns stay as they are.
 
-    ``options`` go to :func:`near_duplicate_groups`.
+    Ids may repeat or be null, since rows are told apart by a number of their
+    own; a null id counts as the largest. ``options`` go to
+    :func:`near_duplicate_groups`.
     """
-    groups = near_duplicate_groups(docs, id_column, text, **options)
-    copies = groups.where(~F.col("kept")).select(id_column).checkpoint()
+    number = "_".join([*docs.columns, "number"])  # a name that no column has
+    numbered = docs.withColumn(number, F.monotonically_increasing_id()).checkpoint()
+    rows = numbered.select(F.col(f"`{number}`").alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(rows, "row", "text", **options).select("row", "component_id")
+    groups = groups.join(rows.select("row", "id"), "row").checkpoint()
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("first"))
+    copies = groups.join(first.select("first.row"), "row", "left_anti").select(F.col("row").alias(number)).checkpoint()
     copies = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
-    return docs.join(copies, id_column, "left_anti").select(docs.columns)
+    return numbered.join(copies, number, "left_anti").select(docs.columns)

@@ -65,3 +65,11 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {(r.node, r.component) for r in found} == {(i, 100) for i in range(100, 161)} | {(i, 7) for i in [7, *range(200, 260)]}
     assert len(found) == 61 + 61
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
+def test_repeated_rows_and_null_ids_are_removed(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, text), (1, text), (None, text), (None, text + " more"), (0, text + " end"), (None, "alone"), (7, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(0, text + " end"), (None, "alone"), (7, None), (7, None)], key=str)
