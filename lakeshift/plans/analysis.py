@@ -16,17 +16,38 @@ from lakeshift.specs import LAKE_ZONE, MILESTONES
 HOUR_MS = 3_600_000
 
 
-def legacy_order_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The order lifecycle report for orders with free-text statuses.
+def _legacy_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Legacy changes with their ``status_id``; null where the status is missing or unknown.
 
-    Statuses are matched to ids without regard to case and outer white space.
-    Changes whose status is missing or unknown are left out.
+    Statuses are matched without regard to case and outer white space.
     """
     use_utc(spark)
     changes = lifecycle.without_deletes(read_table(spark, table_dir, "legacy_order_changes"))
     known = read_table(spark, table_dir, "legacy_status_map").select("legacy_status", "status_id")
     status = F.lower(F.regexp_replace("order_status", r"^\s+|\s+$", ""))
-    return lifecycle.order_lifecycle(changes.withColumn("legacy_status", status).join(known, "legacy_status"))
+    return changes.withColumn("legacy_status", status).join(known, "legacy_status", "left")
+
+
+def legacy_order_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The order lifecycle report for orders with free-text statuses.
+
+    Changes whose status is missing or unknown add nothing; see
+    :func:`legacy_order_lifecycle_rejects`.
+    """
+    return lifecycle.order_lifecycle(_legacy_changes(spark, table_dir).where(F.col("status_id").isNotNull()))
+
+
+def legacy_order_lifecycle_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The legacy changes that the report sets aside, since their status is missing or unknown."""
+    changes = _legacy_changes(spark, table_dir).where(F.col("status_id").isNull())
+    return changes.drop("legacy_status", "status_id")
+
+
+LEGACY_ORDER_LIFECYCLE_REJECTS_SQL = """
+SELECT order_id, customer_id, order_status, created_at, updated_at, __op, __EVENT_TS, __KAFKA_EVENT_TS, seq
+FROM legacy_order_changes WHERE __op IS DISTINCT FROM 'd' AND (order_status IS NULL
+  OR lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) NOT IN (SELECT legacy_status FROM legacy_status_map))
+"""
 
 
 def user_version_history(spark: SparkSession, table_dir: str) -> DataFrame:
