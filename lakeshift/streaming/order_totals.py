@@ -10,6 +10,7 @@ row is too late: neither stream has a watermark.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,26 +24,28 @@ from lakeshift.streaming import live
 
 TOTALS = ["items", "amount", "unpriced_items"]
 MOVES_SCHEMA = "order_id bigint, items bigint, amount bigint, unpriced_items bigint"
+#: Neighbouring item ids that share a state. They are created together, so a batch touches few states.
+ITEMS_PER_STATE = 64
+#: Numbers of an item's version: item, source time, ``seq``, order and totals.
+_WIDTH = 7
 
 
 def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How an item's new versions move the totals of its orders.
-
-    A version is a list of source time, ``seq``, order and totals. One list is
-    handed over much faster than as many columns.
-    """
-    newest = max(version.tolist() for batch in batches for version in batch["version"])
-    before = state.get[0] if state.exists else [-(2**63), 0, 0, 0, 0, 0]
-    if newest[:2] <= before[:2]:
-        return
-    state.update((newest,))
-    (old_order, *old), (new_order, *new) = before[2:], newest[2:]
-    if old_order == new_order:
-        moves = [[new_order, *(b - a for a, b in zip(old, new, strict=True))]]
-    else:
-        moves = [[old_order, *(-a for a in old)], [new_order, *new]]
-    if moves := [move for move in moves if any(move[1:])]:
-        yield pd.DataFrame({"move": moves})
+    """How new versions of some items move the totals of their orders."""
+    numbers = state.get[0] if state.exists else []
+    newest = {numbers[i]: numbers[i + 1 : i + _WIDTH] for i in range(0, len(numbers), _WIDTH)}
+    moves: dict[int, list[int]] = defaultdict(lambda: [0] * len(TOTALS))
+    for batch in batches:
+        for item, *version in batch["version"]:
+            before = newest.get(item)
+            if before is None or version[:2] > before[:2]:
+                newest[item] = version
+                for (order, *totals), sign in ((version[2:], 1), (before[2:] if before else [0], -1)):
+                    for i, total in enumerate(totals):
+                        moves[order][i] += sign * total
+    state.update(([int(n) for item, version in newest.items() for n in (item, *version)],))
+    if rows := [[order, *totals] for order, totals in moves.items() if any(totals)]:
+        yield pd.DataFrame({"move": rows})
 
 
 def stream_item_moves(
@@ -58,9 +61,10 @@ def stream_item_moves(
     amount = F.col("quantity").cast("long") * F.col("price")
     counts = (F.col("__op") != "d") & F.col("order_id").isNotNull()
     parts = [F.col("order_id"), F.lit(1), F.coalesce(amount, F.lit(0)), amount.isNull().cast("int")]
-    version = F.array("__EVENT_TS", "seq", *(F.when(counts, part).otherwise(0).cast("long") for part in parts))
-    moves = priced.select("order_item_id", version.alias("version")).groupBy("order_item_id").applyInPandasWithState(
-        _moves, "move array<bigint>", "version array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    version = F.array("order_item_id", "__EVENT_TS", "seq", *(F.when(counts, part).otherwise(0).cast("long") for part in parts))
+    group = F.floor(F.col("order_item_id") / ITEMS_PER_STATE).alias("items")
+    moves = priced.select(group, version.alias("version")).groupBy("items").applyInPandasWithState(
+        _moves, "move array<bigint>", "versions array<bigint>", "append", GroupStateTimeout.NoTimeout)
     columns = [F.col("move")[i].alias(name) for i, name in enumerate(["order_id", *TOTALS])]
     return live.append_to_table(moves.select(*columns), target, checkpoint, available_now)
 
