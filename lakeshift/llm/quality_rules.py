@@ -4,6 +4,9 @@ Each rule votes that a text is fit for training, votes that it is not, or
 abstains. Expectation-maximisation over the counts of all vote patterns
 estimates how common fit documents are and how often each rule votes for
 documents of either kind; together the votes give each document a probability.
+So a rule that also dislikes fit documents counts for little. Each kind of
+unfit document is known to two rules at least, since the estimates rest on
+rules that agree.
 Everything that touches texts is a column expression.
 """
 
@@ -21,11 +24,9 @@ A_WORD = r"[^\x20\x09-\x0D]"
 #: Fewer words than this, or a larger share of words in repeated windows, fail a document at once.
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Limits of the estimates: a rule votes against one fit document in 500
-#: at most, and against one unfit document in twenty at least. Without them the
-#: estimates can settle on one kind of unfit documents and take the rest as fit.
-FALSE_ALARMS = 0.002
-LEAST_FOUND = 0.05
+#: What is assumed of the rules before any votes are counted, and how many documents that is worth.
+FIT_SHARE, FOR_FIT, FOR_UNFIT = 0.8, 0.999, 0.7
+ASSUMED_DOCUMENTS = 10
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,6 +83,7 @@ def text_signals(text: Column) -> Column:
             _repeat_words(words).alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
             F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
+            F.sqrt(F.size(words)).alias("root_words"),
             _removed(text, r"\p{Lu}+").alias("n_capitals"),
             _removed(text, r"!+").alias("n_exclamations"),
         )
@@ -118,6 +120,8 @@ RULES = (
     Rule("repeated_words", "n_repeat_words", "n_words", 0.15, 0.4, 50),
     Rule("capitals", "n_capitals", "word_chars", 0.15, 0.3),
     Rule("exclamations", "n_exclamations", "n_words", 0.05, 0.2),
+    Rule("symbol_characters", "n_symbols", "word_chars", 0.01, 0.05),
+    Rule("few_words", "root_words", "n_distinct_words", 0.2, 0.3, 15),  # distinct words grow about as the root of all
 )
 
 
@@ -143,25 +147,22 @@ class VoteModel(NamedTuple):
 def estimate_votes(patterns: list[tuple[tuple[int, ...], int]], n_rules: int, turns: int = 100) -> VoteModel:
     """Expectation-maximisation over vote patterns and their counts.
 
-    Every estimate is smoothed by one document, so no rule becomes certain.
-    Without patterns the start is kept.
+    The assumed rates weigh as much as ``ASSUMED_DOCUMENTS`` documents, so no
+    rule becomes certain and small tables give sound estimates. Without
+    patterns they are the result.
     """
-    model = VoteModel(0.8, (0.999,) * n_rules, (0.7,) * n_rules)
+    assumed = model = VoteModel(FIT_SHARE, (FOR_FIT,) * n_rules, (FOR_UNFIT,) * n_rules)
+    estimate = lambda found, of, before: (found + ASSUMED_DOCUMENTS * before) / (of + ASSUMED_DOCUMENTS)
     for _ in range(turns if patterns else 0):
         fit = [(votes, n / (1 + math.exp(-model.log_odds(votes))), n) for votes, n in patterns]
+        unfit = [(votes, n - good) for votes, good, n in fit]
         rates = []
-        for of_kind in (lambda good, n: good, lambda good, n: n - good):
-            voted = [sum(of_kind(good, n) for votes, good, n in fit if votes[i]) for i in range(n_rules)]
-            in_favour = [sum(of_kind(good, n) for votes, good, n in fit if votes[i] > 0) for i in range(n_rules)]
-            rates.append(tuple((a + 0.5) / (b + 1) for a, b in zip(in_favour, voted, strict=True)))
-        total = sum(n for _, n in patterns)
-        for_fit, for_unfit = rates
-        fit_share = (sum(good for _, good, _ in fit) + 0.5) / (total + 1)
-        model = VoteModel(
-            fit_share,
-            tuple(max(rate, 1 - FALSE_ALARMS) for rate in for_fit),
-            tuple(min(rate, 1 - LEAST_FOUND) for rate in for_unfit),
-        )
+        for before, kind in ((assumed.for_fit, [(votes, good) for votes, good, _ in fit]), (assumed.for_unfit, unfit)):
+            voted = [sum(n for votes, n in kind if votes[i]) for i in range(n_rules)]
+            in_favour = [sum(n for votes, n in kind if votes[i] > 0) for i in range(n_rules)]
+            rates.append(tuple(map(estimate, in_favour, voted, before)))
+        share = estimate(sum(good for _, good, _ in fit), sum(n for _, n in patterns), assumed.fit_share)
+        model = VoteModel(share, *rates)
     return model
 
 
@@ -184,7 +185,7 @@ def fit_documents(docs: DataFrame, text: str = "text", least_probability: float
     No rule votes on a text without words, so it counts like the average document.
     """
     signals = "_".join([*docs.columns, "signals"])  # a name that no column has
-    judged = docs.withColumn(signals, text_signals(F.col(text)))
+    judged = docs.withColumn(signals, text_signals(F.col(text))).checkpoint()  # they cost more than storing the texts
     return judged.where(judge(judged, f"`{signals}`") >= least_probability).drop(signals)
 
 
