@@ -162,10 +162,14 @@ def fit_languages(
     texts = sample["text"].combine_chunks()
     if not len(texts):
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros((0, _SIZE_CLASSES)))
-    parts = [gram_counts(texts.slice(i, _ROWS_AT_ONCE)) for i in range(0, len(texts), _ROWS_AT_ONCE)]
-    weights = np.log((1 + len(texts)) / (1 + sum((part > 0).sum(axis=0) for part in parts))) + 1
+    vectors = np.empty((len(texts), DIMENSIONS), np.float32)  # the one copy of all vectors
+    blocks = [slice(i, i + _ROWS_AT_ONCE) for i in range(0, len(texts), _ROWS_AT_ONCE)]
+    for rows in blocks:
+        vectors[rows] = gram_counts(texts[rows])
+    weights = np.log((1 + len(texts)) / (1 + np.count_nonzero(vectors, axis=0))) + 1
     weights = weights.astype(np.float32)
-    vectors = _unit(np.vstack(parts) * weights)
+    for rows in blocks:
+        vectors[rows] = _unit(vectors[rows] * weights)
     languages, centroids, cosines = [], [], []
     of_row = np.array(sample["language"].to_pylist())
     for name in sorted(counts):
