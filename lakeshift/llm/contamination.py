@@ -139,7 +139,7 @@ def find_passages(
         if i:
             docs = docs.checkpoint()
         index = WindowIndex([(row.id, row.text) for row in items.where(share == i).collect()], width)
-        docs = docs.withColumn(into, _finder(index)(docs[text], docs[into]))
+        docs = docs.withColumn(into, _finder(index)(docs[text], F.col(f"`{into}`")))
     return docs
 
 
@@ -163,11 +163,12 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, whole_documents: bool
     A cut stretch leaves a line break. Columns stay as they are otherwise.
     ``options`` go to :func:`find_passages`.
     """
-    text, into = options.get("text", "text"), "passages_found"
+    text, into = options.get("text", "text"), "_".join([*docs.columns, "passages"])  # a name that no column has
     found = find_passages(docs, benchmark, into=into, **options)
     if whole_documents:
-        return found.where(F.size(F.col(into)["words"]) == 0).drop(into)
-    cut = F.when(F.size(F.col(into)["words"]) > 0, _cutter()(F.col(text), F.col(into)["bytes"])).otherwise(F.col(text))
+        return found.where(F.size(F.col(f"`{into}`")["words"]) == 0).drop(into)
+    spans = F.col(f"`{into}`")
+    cut = F.when(F.size(spans["words"]) > 0, _cutter()(F.col(text), spans["bytes"])).otherwise(F.col(text))
     return found.withColumn(text, cut).drop(into)
 
 

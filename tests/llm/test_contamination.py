@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshift.llm import contamination
 
@@ -56,3 +57,10 @@ def test_removal_leaves_clean_documents_alone(docs, texts, benchmark, no_docs):
     assert all(r.text == texts[r.doc_id] for r in cut.collect() if r.doc_id in clean)
     assert contamination.remove_passages(no_docs, benchmark).count() == 0
     assert contamination.remove_passages(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_no_column_is_lost(docs, benchmark):
+    named = docs.withColumn("passages_found", F.lit("mine")).withColumn("a.b", F.lit(1))
+    for whole in (True, False):
+        kept = contamination.remove_passages(named, benchmark, whole_documents=whole)
+        assert kept.columns == named.columns and kept.where("passages_found = 'mine'").count() == kept.count() > 0
