@@ -167,8 +167,8 @@ def backfill_order_history_run(
         F.date_format("load_date", "MM").alias("month"),
         F.date_format("load_date", "dd").alias("day"),
     )
-    (
-        out.write.mode("overwrite")
+    (  # each day's rows together, and only large days split, so that files are not small
+        out.hint("rebalance", "year", "month", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day")
         .parquet(lake_source.topic_path(out_root, ORDERS_TOPIC))
@@ -176,7 +176,7 @@ def backfill_order_history_run(
     written = lake_source.scan_topic(
         spark, out_root, ORDERS_TOPIC, WAREHOUSE_HISTORY_SCHEMA
     ).drop("year", "month", "day").withColumnRenamed("lake_day", "load_date")
-    lake_sink.replace_partitions(written, table)
+    lake_sink.replace_partitions(written.hint("rebalance", "load_date"), table)
     return spark.table(table)
 
 

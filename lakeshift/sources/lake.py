@@ -55,7 +55,7 @@ def scan_day(
     if schema is not None:
         reader = reader.schema(schema)
     path = day_path(root, topic, day)
-    if fmt == "parquet":  # folders below the day, as rolled archives have, hold more of its rows
+    if fmt == "parquet":  # folders below the day hold more of its rows
         return reader.option("recursiveFileLookup", "true").parquet(path)
     if fmt == "json":
         return reader.json(path)

@@ -51,19 +51,21 @@ def roll_lake_files(
 ) -> StreamingQuery:
     """Archive a stream with files bounded by record count and record hour.
 
-    Files sit under an ``hour=HH`` level inside each local-day folder, so the
-    writer never puts two hours of record time in one file, and
-    ``maxRecordsPerFile`` caps the rows per file. It is one exactly-once file
-    sink (commit log in the checkpoint), not one write per hour. Readers of
-    the topic folder get ``hour`` as an extra partition column.
+    Files lie directly in their local-day folders. Rows are dealt to tasks by
+    the hour of the day, so a task's rows of one day, which go to one file, are
+    of one hour; ``maxRecordsPerFile`` caps the rows per file. It is one
+    exactly-once file sink, and an hour's rows are spread over several tasks
+    where there are more than 24.
     """
     local = F.from_utc_timestamp(F.timestamp_millis(F.col(time_col)), tz)
-    rows = with_day_partitions(sdf, time_col, tz).withColumn("hour", F.date_format(local, "HH"))
+    tasks_per_hour = max(1, int(sdf.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 24)
+    share = F.pmod(F.xxhash64(time_col), F.lit(tasks_per_hour)).cast("int")
+    rows = sdf.repartitionById(24 * tasks_per_hour, F.coalesce(F.hour(local) * tasks_per_hour + share, F.lit(0)))
     return append_to_table(
-        rows,
+        with_day_partitions(rows, time_col, tz),
         topic_path(root, topic),
         checkpoint,
         available_now,
-        partition_by=(*PARTITION_COLUMNS, "hour"),
+        partition_by=PARTITION_COLUMNS,
         options={"maxRecordsPerFile": str(max_records)},
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshift.plans import history
 from lakeshift.session import run_dir
 from lakeshift.sinks.lake import write_day
+from lakeshift.sources.lake import topic_path
 from lakeshift.specs import ORDER_CHANGES_SCHEMA, ORDERS_TOPIC
 
 
@@ -45,3 +46,13 @@ def test_backfill_keeps_days_that_the_lake_lacks(spark, small, warehouse):
     history.archive_order_tables(spark, small, f"{base}/lake", day=tenth)
     history.backfill_order_history_run(spark, f"{base}/lake", f"{base}/backfill", table)
     assert loaded(spark, table).keys() == {ninth, tenth} and loaded(spark, table)[ninth] == n9
+
+
+def test_backfill_writes_few_files_for_a_small_day(spark, small, warehouse):
+    base, table = warehouse
+    history.archive_order_tables(spark, small, f"{base}/lake")
+    history.backfill_order_history_run(spark, f"{base}/lake", f"{base}/out", table)
+    written = spark.read.parquet(topic_path(f"{base}/out", ORDERS_TOPIC))
+    for rows, days in ((spark.table(table), ["load_date"]), (written, ["year", "month", "day"])):
+        files = rows.select(*days, F.input_file_name()).distinct().groupBy(*days).count()
+        assert {row["count"] for row in files.collect()} == {1}

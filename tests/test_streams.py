@@ -105,7 +105,9 @@ def test_rolled_lake_files_are_bounded(spark, feed, tmp_path):
     start.__name__ = "roll"
     run_phases(spark, feed, start)
     lake = spark.read.schema(lake_schema(ORDER_CHANGES_SCHEMA)).parquet(topic_path(root, ORDERS_TOPIC))
-    assert_same_bag(lake.drop("year", "month", "day", "hour").collect(), changes.collect())
+    assert_same_bag(lake.drop("year", "month", "day").collect(), changes.collect())
+    folders = {r[0].rsplit("/", 2)[1].split("=")[0] for r in lake.select(F.input_file_name()).distinct().collect()}
+    assert folders == {"day"}
     per_file = lake.groupBy(F.input_file_name()).agg(
         F.count(F.lit(1)).alias("n"),
         (F.max("__KAFKA_EVENT_TS") - F.min("__KAFKA_EVENT_TS")).alias("span"),
