@@ -215,11 +215,10 @@ def stream_deduplicated(
     if event_time and within:
         deduped = sdf.withWatermark(event_time, within).dropDuplicatesWithinWatermark(list(identity))
         return append_to_table(deduped, target, checkpoint, available_now)
-    cols = sdf.columns
-    agg = sdf.groupBy(*identity).agg(
-        F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]),
-                 F.struct(*[F.col(c) for c in order_by])).alias("_row")
-    ).select(*[F.col(f"_row.`{c}`").alias(c) for c in cols])
+    others = [c for c in sdf.columns if c not in identity] or list(order_by)  # the identity is in the state's key already
+    first = F.min_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.struct(*[F.col(c) for c in order_by]))
+    agg = sdf.groupBy(*identity).agg(first.alias("_row")).select(
+        *[F.col(f"`{c}`" if c in identity else f"_row.`{c}`").alias(c) for c in sdf.columns])
     return stream_batch_log(agg, lambda b: b, target, checkpoint,
                             output_mode="update", available_now=available_now,
                             fold=lambda log: cdc.earliest_by_key(log, identity, order_by))
