@@ -10,14 +10,17 @@ shorter context's probability p(w), the arc of word w from context h weighs
 
 and the failure arc m / (c(h) + m), so the probabilities of all words sum to
 one in every state. The root gives word w (c(w) + 0.1) / (N + 0.1 (V + 1)). A
-text is read once from left to right, from the start marker to the end marker,
-adding up the logarithms of the arcs taken.
+text is read once from left to right, from the start marker to the end marker:
+the reader stands in a state, follows failure arcs until the state has an arc
+for the next word, takes it, and adds up the logarithms of all arcs on its way.
 
 The automaton grows with the corpus and is never held in one place. Documents
 are dealt into blocks. Each block lists the distinct n-grams that it contains
 and its own training counts; the lists are cut by hash range, counts of equal
 n-grams are summed over all blocks, and each block gets back the totals of
 the n-grams it asked for: the part of the automaton that its texts can reach.
+A block sends one row per range that it has n-grams of, so never more rows
+than it has distinct n-grams.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ from pyspark.sql import functions as F
 
 from lakeshift.llm.words import chunks, mix, words_of
 
-ORDER = 2
+#: Words of the longest n-grams.
+ORDER = 3
 #: Pseudo-counts that a context's shorter context contributes.
 PRIOR_WEIGHT = 20.0
 #: Text bytes of the documents that are scored together.
@@ -42,7 +46,14 @@ BLOCK_BYTES = 4_000_000
 #: Text bytes of the corpus for each hash range of n-grams.
 RANGE_BYTES = 16_000_000
 
+#: Words that a reader reads on its own; a longer text has several readers.
+LANE_WORDS = 64
+#: Distinct training words that are gathered before they are passed on.
+WORD_LIST = 500_000
+
 _START, _END = np.uint64(1), np.uint64(2)
+#: N-grams of two words or more have the upper half of all codes, in steps that leave 47 bits.
+_LONGER, _KEPT = np.uint64(1 << 63), np.uint64(2**64 - 2**16)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,24 +66,34 @@ class Corpus(NamedTuple):
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk of texts and hash range: the distinct training words."""
+    """Per part of the texts and hash range: the distinct training words."""
+    distinct, tokens, text_bytes = np.zeros(0, np.uint64), 0, 0
+
+    def listed() -> pa.RecordBatch:
+        cuts = np.searchsorted(distinct >> np.uint64(56), np.arange(257))
+        return pa.RecordBatch.from_pydict(
+            {
+                "share": pa.array(range(256), pa.int32()),
+                "codes": pa.array([_pack_codes(distinct[x:y]) for x, y in zip(cuts, cuts[1:])], pa.binary()),
+                "tokens": pa.array([tokens, *[0] * 255], pa.int64()),
+                "text_bytes": pa.array([text_bytes, *[0] * 255], pa.int64()),
+            }
+        )
+
     for batch in batches:
         for a, b in chunks(batch["text"]):
             part = batch.slice(a, b - a)
             words = words_of(part["text"])
             learn = part["learn"].to_numpy(zero_copy_only=False)
             codes = words.code[learn[words.row]]
-            distinct = np.unique(codes)
-            shares = (distinct >> np.uint64(56)).astype(np.int64)
-            cuts = np.searchsorted(shares, np.arange(257))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "share": pa.array(range(256), pa.int32()),
-                    "codes": pa.array([_pack_codes(distinct[x:y]) for x, y in zip(cuts, cuts[1:])], pa.binary()),
-                    "tokens": pa.array([len(codes) + int(learn.sum()), *[0] * 255], pa.int64()),
-                    "text_bytes": pa.array([len(words.text), *[0] * 255], pa.int64()),
-                }
-            )
+            distinct = np.union1d(distinct, codes)
+            tokens += len(codes) + int(learn.sum())
+            text_bytes += len(words.text)
+            if len(distinct) > WORD_LIST:
+                yield listed()
+                distinct, tokens, text_bytes = np.zeros(0, np.uint64), 0, 0
+    if text_bytes or tokens:
+        yield listed()
 
 
 def _count_words(lists: pa.Table) -> pa.Table:
@@ -93,9 +114,9 @@ def measure_corpus(texts: DataFrame) -> Corpus:
 class Grams:
     """The n-grams of a block of texts, each text between a start and an end marker.
 
-    ``codes`` has the distinct n-grams of all lengths in ascending order;
-    ``of[n - 1][i]`` is the index there of the n-gram that ends at token i, or
-    -1 where the text has fewer tokens before it.
+    ``codes`` has the distinct n-grams of all lengths in ascending order, and
+    ``length`` their words; ``of[n - 1, i]`` is the index there of the n-gram
+    that ends at token i, or -1 where the text has fewer tokens before it.
     """
 
     def __init__(self, texts: pa.Array, order: int):
@@ -105,30 +126,31 @@ class Grams:
         self.row = np.repeat(rows, self.tokens + 1)
         self.start = words.first[:-1] + 2 * rows
         token = np.empty(len(self.row), np.uint64)
-        token[np.arange(len(words.code)) + 2 * words.row + 1] = words.code
+        token[np.arange(len(words.code)) + 2 * words.row + 1] = words.code >> np.uint64(1)
         token[self.start] = _START
         token[self.start + self.tokens] = _END
         place = np.arange(len(token)) - self.start[self.row]
-        grams, whole = [token], [np.ones(len(token), bool)]
+        gram, grams, whole = token, [token], [np.ones(len(token), bool)]
         for n in range(1, order):
             longer = np.zeros(len(token), np.uint64)
-            longer[1:] = mix(grams[-1][:-1] * _STEP + token[1:])
-            grams.append(longer)
+            longer[1:] = mix(gram[:-1] * _STEP + token[1:])
+            gram = longer
+            grams.append(gram & _KEPT | _LONGER)
             whole.append(place >= n)
         self.codes, index = np.unique(np.concatenate([g[w] for g, w in zip(grams, whole)]), return_inverse=True)
-        self.of, done = [], 0
-        for exists in whole:
-            n = int(exists.sum())
-            self.of.append(np.full(len(token), -1))
-            self.of[-1][exists] = index[done : done + n]
-            done += n
-
-    def counts(self, learn: np.ndarray) -> np.ndarray:
-        """How often each distinct n-gram occurs in the rows to learn from."""
-        total = np.zeros(len(self.codes), np.int64)
+        self.of = np.full((order, len(token)), -1, np.int32)
+        self.of[np.array(whole)] = index
+        self.length = np.zeros(len(self.codes), np.int8)
+        for n, exists in enumerate(whole):
+            self.length[self.of[n, exists]] = n + 1
+
+    def counts(self, copies: np.ndarray) -> np.ndarray:
+        """How often each distinct n-gram occurs, if row i counts ``copies[i]`` times."""
+        total = np.zeros(len(self.codes))
         for index in self.of:
-            total += np.bincount(index[(index >= 0) & learn[self.row]], minlength=len(self.codes))
-        return total
+            exists = index >= 0
+            total += np.bincount(index[exists], copies[self.row[exists]], minlength=len(self.codes))
+        return total.astype(np.int64)
 
     def cut(self, ranges: int) -> np.ndarray:
         """Where each of ``ranges`` (a power of two) equal hash ranges begins in ``codes``, and the end."""
@@ -157,12 +179,19 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), np.int64)
 
 
+def _distinct_texts(docs: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts of a block, and the index of each row's text there."""
+    coded = pa.concat_arrays(docs["text"].chunks).fill_null("").dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
+
+
 def _ask(order: int, ranges: int):
     """Per block: its distinct n-grams and their training counts, by hash range."""
 
     def ask(docs: pa.Table) -> pa.Table:
-        grams = Grams(docs["text"].combine_chunks(), order)
-        counts = grams.counts(docs["learn"].to_numpy())
+        texts, text_of = _distinct_texts(docs)
+        grams = Grams(texts, order)
+        counts = grams.counts(np.bincount(text_of, docs["learn"].to_numpy(), minlength=len(texts)))
         cuts = grams.cut(ranges)
         full = np.flatnonzero(np.diff(cuts))
         return pa.table(
@@ -189,30 +218,91 @@ def _answer(asked: pa.Table) -> pa.Table:
     return pa.table({"block": asked["block"], "range": asked["range"], "totals": pa.array(answers, pa.binary())})
 
 
-def _traverse(grams: Grams, totals: np.ndarray, corpus: Corpus, prior_weight: float) -> dict[str, np.ndarray]:
-    """Read all texts of a block through the automaton: tokens known, root score and full score of each."""
-    scored = np.ones(len(grams.row), bool)
-    scored[grams.start] = False
-    seen = totals[grams.of[0]]
-    root = (seen + 0.1) / (corpus.tokens + 0.1 * (corpus.distinct + 1))
-    chance = root
-    for longer, shorter in zip(grams.of[1:], grams.of):
-        context = np.zeros(len(seen), np.int64)
-        context[1:] = np.where(shorter[:-1] >= 0, totals[shorter[:-1]], 0)
-        arc = np.where(longer >= 0, totals[longer], 0)
-        in_state = (longer >= 0) & (context > 0)
-        chance = np.where(in_state, (arc + prior_weight * chance) / (context + prior_weight), chance)
-    add = lambda values: np.add.reduceat(np.where(scored, values, 0), grams.start)
-    return {"n_known": add(seen > 0).astype(np.int64), "base_score": add(np.log10(root)), "score": add(np.log10(chance))}
+class Automaton:
+    """The states and arcs that the texts of a block can reach.
+
+    N-gram i of the block is, if training texts have it, the arc of its last
+    word from the state of the words before, with the weight ``arc[i]`` and the
+    next state ``after[i]``. Unless it has the full length it is a state too,
+    with a failure arc to ``shorter[i]`` of the weight ``failure[i]``. Weights
+    are log10 probabilities. The root has the number -1 and arcs for all words.
+    """
+
+    ROOT = -1
+
+    def __init__(self, grams: Grams, totals: np.ndarray, corpus: Corpus, prior_weight: float):
+        order = len(grams.of)
+        self.grams, self.seen = grams, totals > 0
+        self.depth = np.append(grams.length, 0)  # the root's is last, at -1
+        self.shorter = np.full(len(totals), self.ROOT, np.int32)
+        chance = (totals + 0.1) / (corpus.tokens + 0.1 * (corpus.distinct + 1))
+        for n in range(1, order):
+            at = np.flatnonzero(grams.of[n] >= 0)
+            gram, context, shorter = grams.of[n, at], grams.of[n - 1, at - 1], grams.of[n - 1, at]
+            self.shorter[gram] = shorter
+            chance[gram] = (totals[gram] + prior_weight * chance[shorter]) / (totals[context] + prior_weight)
+        self.arc = np.log10(chance)
+        self.failure = np.log10(prior_weight / (totals + prior_weight))
+        self.after = np.where(grams.length < order, np.arange(len(totals), dtype=np.int32), self.shorter)
+        self.after[~self.seen] = self.ROOT
+
+    def step(self, state: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read token ``at[i]`` in ``state[i]``: the states reached and the weights of the ways there."""
+        state, weight = state.copy(), np.zeros(len(state))
+        going = np.arange(len(state))
+        while len(going):
+            here = state[going]
+            arc = self.grams.of[self.depth[here], at[going]]
+            found = self.seen[arc] | (here == self.ROOT)
+            weight[going] += np.where(found, self.arc[arc], self.failure[here])
+            state[going] = np.where(found, self.after[arc], self.shorter[here])
+            going = going[~found]
+        return state, weight
+
+    def read(self) -> np.ndarray:
+        """The weight of every token, read from left to right.
+
+        Long texts are shared by readers that walk side by side. A state
+        depends on the last ``order`` - 1 tokens alone, so a reader that starts
+        as many tokens early stands where a single one would.
+        """
+        grams = self.grams
+        lanes = -(-(grams.tokens + 1) // LANE_WORDS)
+        lane_row = np.repeat(np.arange(len(lanes)), lanes)
+        number = np.arange(len(lane_row)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
+        first = grams.start[lane_row] + number * LANE_WORDS
+        end = np.minimum(first + LANE_WORDS, grams.start[lane_row] + grams.tokens[lane_row] + 1)
+        at = np.maximum(first - len(grams.of) + 1, grams.start[lane_row])
+        state, weights = np.full(len(at), self.ROOT, np.int32), np.zeros(len(grams.row))
+        while len(at):
+            state, weight = self.step(state, at)
+            own = at >= first
+            weights[at[own]] = weight[own]
+            at = at + 1
+            left = at < end
+            at, first, end, state = at[left], first[left], end[left], state[left]
+        return weights
 
 
 def _score(order: int, corpus: Corpus, prior_weight: float):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams(docs["text"].combine_chunks(), order)
+        texts, text_of = _distinct_texts(docs)
+        grams = Grams(texts, order)
         parts = sorted(zip(answers["range"].to_pylist(), answers["totals"], strict=True), key=lambda part: part[0])
-        totals = np.concatenate([_unpack(part.as_py()) for _, part in parts])
-        found = _traverse(grams, totals, corpus, prior_weight)
-        return pa.table({"id": docs["id"], "n_tokens": pa.array(grams.tokens, pa.int64()), **found})
+        automaton = Automaton(grams, np.concatenate([_unpack(part.as_py()) for _, part in parts]), corpus, prior_weight)
+        scored = np.ones(len(grams.row), bool)
+        scored[grams.start] = False
+        of_text = lambda values: np.add.reduceat(np.where(scored, values, 0), grams.start)[text_of]
+        words = grams.of[0]
+        return pa.table(
+            {
+                "id": docs["id"],
+                "n_tokens": pa.array(grams.tokens[text_of], pa.int64()),
+                "n_known": pa.array(of_text(automaton.seen[words]), pa.int64()),
+                "base_score": of_text(automaton.arc[words]),
+                "score": of_text(automaton.read()),
+            }
+        )
 
     return score
 
@@ -234,6 +324,10 @@ def score_texts(
     * ``train_tokens``, the tokens learned from,
     * ``base_score``, the log10 probability by the root's word frequencies,
     * ``score``, the log10 probability by the whole automaton.
+
+    Ids may repeat or be null: every row gets its own line, and rows are dealt
+    out by their text and place too. A single text is read in one task, which
+    needs about 60 times the text's size in memory.
     """
     texts = docs.select(
         F.col(id_column).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
@@ -241,7 +335,7 @@ def score_texts(
     corpus = measure_corpus(texts)
     blocks = math.ceil(max(1, corpus.text_bytes) / BLOCK_BYTES)
     ranges = 2 ** math.ceil(math.log2(max(1, corpus.text_bytes / RANGE_BYTES)))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(blocks)))
     asked = texts.groupBy("block").applyInArrow(_ask(order, ranges), "block long, range long, codes binary, counts binary")
     answers = asked.groupBy("range").applyInArrow(_answer, "block long, range long, totals binary")
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -13,29 +13,43 @@ def plain_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_scores_match_a_plain_model(docs, texts, no_docs, monkeypatch):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_match_a_plain_model(docs, texts, no_docs, monkeypatch, order):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(language_model, "RANGE_BYTES", 30_000)
-    words, after, context = Counter(), Counter(), Counter()
+    counts = Counter()
     for i, text in texts.items():
         if i % 3:
-            tokens = ["<", *plain_words(text), ">"]
-            words.update(tokens[1:])
-            after.update(zip(tokens, tokens[1:]))
-            context.update(tokens[:-1])
+            tokens = ("<", *plain_words(text), ">")
+            counts.update(tokens[a : a + n] for n in range(1, order + 1) for a in range(len(tokens) - n + 1))
+    words = {gram[0]: n for gram, n in counts.items() if len(gram) == 1 and gram != ("<",)}
     total, prior = sum(words.values()), language_model.PRIOR_WEIGHT
-    root = lambda w: (words[w] + 0.1) / (total + 0.1 * (len(words) + 1))
-    found = language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()
+    root = lambda w: (words.get(w, 0) + 0.1) / (total + 0.1 * (len(words) + 1))
+
+    def chance(context, word):
+        if not context:
+            return root(word)
+        return (counts[*context, word] + prior * chance(context[1:], word)) / (counts[context] + prior)
+
+    found = language_model.score_texts(docs, F.col("doc_id") % 3 != 0, order=order).collect()
     assert len(found) == len(texts)
     for row in found:
-        tokens = ["<", *plain_words(texts[row.doc_id]), ">"]
+        tokens = ("<", *plain_words(texts[row.doc_id]), ">")
         assert (row.n_tokens, row.train_tokens) == (len(tokens) - 1, total)
-        assert row.n_known == sum(words[w] > 0 for w in tokens[1:])
+        assert row.n_known == sum(w in words for w in tokens[1:])
         assert row.base_score == pytest.approx(sum(math.log10(root(w)) for w in tokens[1:]))
         assert row.score == pytest.approx(sum(
-            math.log10((after[h, w] + prior * root(w)) / (context[h] + prior)) for h, w in zip(tokens, tokens[1:])))
-    assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
-    assert language_model.score_texts(docs, F.lit(False)).count() == len(texts)
+            math.log10(chance(tokens[max(0, i - order + 1) : i], tokens[i])) for i in range(1, len(tokens))))
+    assert language_model.score_texts(no_docs, F.lit(True), order=order).count() == 0
+    assert language_model.score_texts(docs, F.lit(False), order=order).count() == len(texts)
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    rows = [(None, "a b c"), (None, "a b c"), (None, "c b"), (1, "a b c"), (1, None), (1, "")] * 3
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    found = [tuple(r) for r in language_model.score_texts(docs, F.lit(True)).select("doc_id", "n_tokens", "score").collect()]
+    assert Counter(row[:2] for row in found) == {(None, 4): 6, (None, 3): 3, (1, 4): 3, (1, 1): 6}
+    assert len({round(score, 9) for _, n_tokens, score in found if n_tokens == 4}) == 1
 
 
 def test_longer_contexts_give_chances_that_sum_to_one(spark):
