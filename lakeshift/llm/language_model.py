@@ -48,12 +48,12 @@ RANGE_BYTES = 16_000_000
 
 #: Words that a reader reads on its own; a longer text has several readers.
 LANE_WORDS = 64
-#: Distinct training words that are gathered before they are passed on.
-WORD_LIST = 500_000
+#: Training words that are gathered before they are passed on.
+WORD_LIST = 1_000_000
 
 _START, _END = np.uint64(1), np.uint64(2)
-#: N-grams of two words or more have the upper half of all codes, in steps that leave 47 bits.
-_LONGER, _KEPT = np.uint64(1 << 63), np.uint64(2**64 - 2**16)
+#: N-grams of two words or more have the upper half of all codes, and there only multiples of 2 ** 16.
+_LONGER, _UNUSED_BITS = np.uint64(1 << 63), 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,9 +67,10 @@ class Corpus(NamedTuple):
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per part of the texts and hash range: the distinct training words."""
-    distinct, tokens, text_bytes = np.zeros(0, np.uint64), 0, 0
+    found, tokens, text_bytes = [], 0, 0
 
     def listed() -> pa.RecordBatch:
+        distinct = np.unique(np.concatenate(found))
         cuts = np.searchsorted(distinct >> np.uint64(56), np.arange(257))
         return pa.RecordBatch.from_pydict(
             {
@@ -86,13 +87,13 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = words_of(part["text"])
             learn = part["learn"].to_numpy(zero_copy_only=False)
             codes = words.code[learn[words.row]]
-            distinct = np.union1d(distinct, codes)
+            found.append(np.unique(codes))
             tokens += len(codes) + int(learn.sum())
             text_bytes += len(words.text)
-            if len(distinct) > WORD_LIST:
+            if sum(map(len, found)) > WORD_LIST:
                 yield listed()
-                distinct, tokens, text_bytes = np.zeros(0, np.uint64), 0, 0
-    if text_bytes or tokens:
+                found, tokens, text_bytes = [], 0, 0
+    if found:
         yield listed()
 
 
@@ -131,11 +132,13 @@ class Grams:
         token[self.start + self.tokens] = _END
         place = np.arange(len(token)) - self.start[self.row]
         gram, grams, whole = token, [token], [np.ones(len(token), bool)]
+        tag_bits = max(0, order - 2).bit_length()  # so that n-grams of different lengths never share a code
+        hashed = np.uint64(2**64 - 2 ** (_UNUSED_BITS + tag_bits))
         for n in range(1, order):
             longer = np.zeros(len(token), np.uint64)
             longer[1:] = mix(gram[:-1] * _STEP + token[1:])
             gram = longer
-            grams.append(gram & _KEPT | _LONGER)
+            grams.append(gram & hashed | _LONGER | np.uint64(n - 1 << _UNUSED_BITS))
             whole.append(place >= n)
         self.codes, index = np.unique(np.concatenate([g[w] for g, w in zip(grams, whole)]), return_inverse=True)
         self.of = np.full((order, len(token)), -1, np.int32)
@@ -161,22 +164,22 @@ class Grams:
 
 
 def _pack_codes(codes: np.ndarray) -> bytes:
-    """Ascending codes as differences, byte plane by byte plane: the shuffle compresses the upper planes away."""
-    steps = np.diff(codes, prepend=np.zeros(1, np.uint64))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending codes as differences, whose upper bytes are mostly zero."""
+    return _pack(np.diff(codes, prepend=np.zeros(1, np.uint64)))
 
 
 def _unpack_codes(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_unpack(packed).view(np.uint64), dtype=np.uint64)
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte plane by byte plane: those of small numbers are mostly empty."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), np.int64)
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
 def _distinct_texts(docs: pa.Table) -> tuple[pa.Array, np.ndarray]:
