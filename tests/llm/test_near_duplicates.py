@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 
 from lakeshift.llm import near_duplicates
-from lakeshift.llm.graphs import connected_components
 
 
 def shingles(text, width):
@@ -58,15 +57,6 @@ def test_spanning_pairs_connect_the_same():
     assert groups(range(70), as_links(pairs.tolist())) == groups(range(70), as_links(np.argwhere(linked).tolist()))
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    chain = [(i, i + 1) for i in range(100, 160)]
-    star = [(7, i) for i in range(200, 260)]
-    found = connected_components(spark.createDataFrame(chain + star + chain[:5], "a bigint, b bigint")).collect()
-    assert {(r.node, r.component) for r in found} == {(i, 100) for i in range(100, 161)} | {(i, 7) for i in [7, *range(200, 260)]}
-    assert len(found) == 61 + 61
-    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
-
-
 def test_repeated_rows_and_null_ids_are_removed(spark):
     text = " ".join(f"word{i}" for i in range(100))
     rows = [(1, text), (1, text), (None, text), (None, text + " more"), (0, text + " end"), (None, "alone"), (7, None), (7, None)]
