@@ -6,10 +6,12 @@ import json
 import struct
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeshift.operators import cdc, envelopes
 from lakeshift.plans import replica
+from lakeshift.sinks.topics import publish_to_files
 
 TOPIC = "src_pg.public.items"
 T0 = dt.datetime(2024, 2, 1, 10, 0, 0)
@@ -188,6 +190,18 @@ def test_encode_then_decode_round_trip(spark):
     assert b'"updated_at":null' in rec.where("seq = 100").first()["value"]
 
 
+def test_published_records_are_not_sorted_by_partition(spark, tmp_path, monkeypatch):
+    """A file is open for each partition while the records are written; without that, Spark sorts them in memory."""
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: (seen.append(int(spark.conf.get(setting))), write(*args)))
+    before = spark.conf.get(setting)
+    path = publish_to_files(spark.range(200), ["id"], "t", f"{tmp_path}/records", 5)
+    assert seen == [5] and spark.conf.get(setting) == before
+    back = spark.read.parquet(path)
+    assert back.select("partition").distinct().count() == 5
+    assert sorted(bytes(row.value) for row in back.collect()) == sorted(b'{"id":%d}' % i for i in range(200))
+
+
 def test_decoding_runs_on_a_stream(spark, registry, tmp_path):
     src = str(tmp_path / "records")
     records_df(spark).write.parquet(src)
