@@ -10,9 +10,9 @@ row is too late: neither stream has a watermark.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,27 +25,24 @@ from lakeshift.streaming import live
 TOTALS = ["items", "amount", "unpriced_items"]
 MOVES_SCHEMA = "order_id bigint, items bigint, amount bigint, unpriced_items bigint"
 #: Neighbouring item ids that share a state. They are created together, so a batch touches few states.
-ITEMS_PER_STATE = 64
+ITEMS_PER_STATE = 1024
 #: Numbers of an item's version: item, source time, ``seq``, order and totals.
 _WIDTH = 7
 
 
 def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """How new versions of some items move the totals of their orders."""
-    numbers = state.get[0] if state.exists else []
-    newest = {numbers[i]: numbers[i + 1 : i + _WIDTH] for i in range(0, len(numbers), _WIDTH)}
-    moves: dict[int, list[int]] = defaultdict(lambda: [0] * len(TOTALS))
-    for batch in batches:
-        for item, *version in batch["version"]:
-            before = newest.get(item)
-            if before is None or version[:2] > before[:2]:
-                newest[item] = version
-                for (order, *totals), sign in ((version[2:], 1), (before[2:] if before else [0], -1)):
-                    for i, total in enumerate(totals):
-                        moves[order][i] += sign * total
-    state.update(([int(n) for item, version in newest.items() for n in (item, *version)],))
-    if rows := [[order, *totals] for order, totals in moves.items() if any(totals)]:
-        yield pd.DataFrame({"move": rows})
+    before = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(-1, _WIDTH)
+    versions = np.concatenate([before, *(np.stack(batch["version"].to_numpy()) for batch in batches)])[::-1]
+    versions = versions[np.lexsort((versions[:, 2], versions[:, 1], versions[:, 0]))]  # of equal versions, the first to arrive is last
+    newest = versions[np.append(versions[1:, 0] != versions[:-1, 0], True)]
+    state.update((newest.tobytes(),))
+    orders, place = np.unique(np.concatenate([newest[:, 3], before[:, 3]]), return_inverse=True)
+    totals = np.zeros((len(orders), len(TOTALS)), dtype=np.int64)
+    np.add.at(totals, place, np.concatenate([newest[:, 4:], -before[:, 4:]]))
+    moved = totals.any(axis=1)
+    if moved.any():
+        yield pd.DataFrame({"move": list(np.column_stack([orders, totals])[moved])})
 
 
 def stream_item_moves(
@@ -64,7 +61,7 @@ def stream_item_moves(
     version = F.array("order_item_id", "__EVENT_TS", "seq", *(F.when(counts, part).otherwise(0).cast("long") for part in parts))
     group = F.floor(F.col("order_item_id") / ITEMS_PER_STATE).alias("items")
     moves = priced.select(group, version.alias("version")).groupBy("items").applyInPandasWithState(
-        _moves, "move array<bigint>", "versions array<bigint>", "append", GroupStateTimeout.NoTimeout)
+        _moves, "move array<bigint>", "versions binary", "append", GroupStateTimeout.NoTimeout)
     columns = [F.col("move")[i].alias(name) for i, name in enumerate(["order_id", *TOTALS])]
     return live.append_to_table(moves.select(*columns), target, checkpoint, available_now)
 

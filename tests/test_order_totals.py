@@ -54,3 +54,13 @@ def test_board_equals_a_recomputation_after_each_part(spark, tmp_path):
                 f"{tmp_path}/board", f"{tmp_path}/board-log"))
         rows = order_totals.read_order_totals(spark, f"{tmp_path}/board").collect()
         assert sorted(map(tuple, rows)) == board(orders[: part * 16 + 16], items[: part * 60 + 60])
+
+
+def test_neighbouring_items_move_their_order_once_and_redeliveries_never(spark, tmp_path):
+    items = [(i, 5, 1, 2, "c", 1, 0, i) for i in range(500)]
+    for price in (10, 99):  # the second delivery finds another price
+        spark.createDataFrame(items, ITEMS_SCHEMA).write.mode("append").parquet(f"{tmp_path}/items")
+        products = spark.createDataFrame([(1, price)], "product_id bigint, price bigint")
+        live.run_until_done(order_totals.stream_item_moves(
+            spark.readStream.schema(ITEMS_SCHEMA).parquet(f"{tmp_path}/items"), products, f"{tmp_path}/moves", f"{tmp_path}/log"))
+        assert [tuple(row) for row in spark.read.parquet(f"{tmp_path}/moves").collect()] == [(5, 500, 10_000, 0)]
