@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,25 @@ def _path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
+@contextmanager
+def _many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Count the opening of a file as 256 KB when files are dealt to tasks.
+
+    Spark counts it as 4 MB, so that a few tiny files fill a task and
+    starting tasks takes longer than reading the files.
+    """
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "256k")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def compact_folder(
     spark: SparkSession,
     folder: str,
@@ -42,18 +63,20 @@ def compact_folder(
             raise ValueError(f"{above} is written by a stream, whose log names its files; it cannot be compacted")
         above = above.getParent()
     old: DataFrame = spark.read.parquet(folder)
-    rows = old.count()
+    with _many_files_per_task(spark):
+        rows = old.count()
     files = max(1, math.ceil(rows / max_records_per_file))
     parent = folder.rstrip("/").rsplit("/", 1)[0]
     tag = uuid.uuid4().hex[:12]
     staging = f"{parent}/_compacting-{tag}"
     replaced = f"{parent}/_replaced-{tag}"
-    (
-        old.repartition(files)
-        .write.mode("error")
-        .option("maxRecordsPerFile", str(max_records_per_file))
-        .parquet(staging)
-    )
+    with _many_files_per_task(spark):
+        (
+            old.repartition(files)
+            .write.mode("error")
+            .option("maxRecordsPerFile", str(max_records_per_file))
+            .parquet(staging)
+        )
     written = spark.read.parquet(staging).count()
     if written != rows:
         raise RuntimeError(f"compaction wrote {written} rows for {rows}; {folder} left unchanged")
@@ -104,16 +127,18 @@ def compact_table_partition(
     for k, v in partition.items():
         cond = cond & (F.col(k) == F.lit(v))
     rows = spark.table(table).where(cond).drop(*partition)
-    n = rows.count()
+    with _many_files_per_task(spark):
+        n = rows.count()
     files = max(1, math.ceil(n / max_records_per_file))
     spec_path = "/".join(f"{k}={v}" for k, v in partition.items())
     folder = f"{_table_location(spark, table)}/_compacted/{uuid.uuid4().hex[:12]}/{spec_path}"
-    (
-        rows.repartition(files)
-        .write.mode("error")
-        .option("maxRecordsPerFile", str(max_records_per_file))
-        .parquet(folder)
-    )
+    with _many_files_per_task(spark):
+        (
+            rows.repartition(files)
+            .write.mode("error")
+            .option("maxRecordsPerFile", str(max_records_per_file))
+            .parquet(folder)
+        )
     written = spark.read.parquet(folder).count()
     if written != n:
         raise RuntimeError(f"compaction wrote {written} rows for {n}; {table} left unchanged")

@@ -66,6 +66,25 @@ def test_compaction_keeps_rows_and_reduces_files(spark, small, tmp_path):
     assert spark.read.parquet(replaced).count() == rows.count()
 
 
+def test_compaction_reads_many_small_files_in_few_tasks(spark, tmp_path):
+    folder, files, tasks = str(tmp_path / "day"), 400, spark.sparkContext.defaultParallelism
+    spark.range(0, files * 2, 1, 1).write.option("maxRecordsPerFile", "2").parquet(folder)
+    size, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {name: spark.conf.get(name) for name in (size, cost)}
+    spark.conf.set(size, "16m")
+    spark.sparkContext.setJobGroup("compaction", "compaction of many small files")
+    try:
+        compaction.compact_folder(spark, folder)
+        assert spark.conf.get(cost) == before[cost]
+    finally:
+        spark.conf.set(size, before[size])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("compaction") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) <= max(10, tasks + 1)
+    assert spark.read.parquet(folder).count() == files * 2
+
+
 def test_warehouse_load_reads_only_parquet_and_appends(spark, small, tmp_path):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     folder = str(tmp_path / "day")
